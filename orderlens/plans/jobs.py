@@ -433,3 +433,48 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     names = {n for (child, _, parent, _) in qa.FOREIGN_KEYS for n in (child, parent)}
     return qa.orphans({n: read_table(spark, root, n) for n in names})
+
+
+# --- Streams --------------------------------------------------------------------------
+
+def stream_order_feed(spark: SparkSession, root: str, now: datetime = AS_OF,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Loads the landed feed as a stream into versions of the stored tables.
+
+    Returns the stored orders of the last version that have a valid landing.
+    """
+    from orderlens.streaming import feeds
+
+    run = new_run_dir(spark, "stream-feed")
+    feed = feeds.stream_table(spark, root, "order_feed", files_per_batch)
+    last = feeds.stream_order_feed(spark, feed, root, f"{run}/versions", f"{run}/checkpoint",
+                                   read_table(spark, root, "profile_directory"), now)
+    orders = OrderTables.read(spark, f"{last}/tables").shop_orders if last else read_table(spark, root, "shop_orders")
+    landed = _valid(spark, root).select("order_id").distinct()
+    return orders.join(landed, "order_id", "left_semi").select("order_id", "status", "last_change_ts")
+
+
+def stream_enqueue_headers(spark: SparkSession, root: str, now: datetime = AS_OF,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Feeds listing pages as a stream into the backlog; returns every row the stream added."""
+    from orderlens.streaming import feeds
+
+    run = new_run_dir(spark, "stream-headers")
+    pages = feeds.stream_table(spark, root, "header_pages", files_per_batch)
+    handler = feeds.header_enqueuer(spark, read_table(spark, root, "order_queue"), f"{run}/out", now)
+    feeds.run_available(pages, handler, f"{run}/checkpoint")
+    return feeds.added_rows(spark, f"{run}/out").select(
+        "order_id", "sequence", "status", "processing_status", "attempts")
+
+
+def stream_daily_sales(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keeps daily channel-1 orders and revenue of the landed feed current as a stream."""
+    from orderlens.streaming import feeds
+
+    run = new_run_dir(spark, "stream-daily")
+    feed = feeds.stream_table(spark, root, "order_feed", files_per_batch)
+    feeds.run_available(feed, feeds.daily_sales_updater(spark, f"{run}/out"), f"{run}/checkpoint")
+    last = feeds.BatchLog(spark, f"{run}/out").latest_before()
+    if last is None:
+        return spark.createDataFrame([], "day DATE, orders BIGINT, revenue BIGINT")
+    return spark.read.parquet(f"{last}/daily")

@@ -50,18 +50,34 @@ def prepare_landings(spark: SparkSession, feed: DataFrame, run_dir: str) -> Data
     return landings
 
 
-def choose_versions(valid: DataFrame, stored_orders: DataFrame, force: bool = False) -> DataFrame:
+def version_key() -> "F.Column":
+    """Full version order of a landing: lastChange (missing lowest), fetched_at, landing_id."""
+    return F.struct(F.col("version_ts").isNotNull().alias("has_version"), "version_ts", "fetched_at", "landing_id")
+
+
+def choose_versions(valid: DataFrame, stored_orders: DataFrame, force: bool = False,
+                    known: DataFrame | None = None) -> DataFrame:
     """Each order's newest valid landing and whether it replaces the stored order.
 
-    ``force`` reloads every chosen landing whatever the stored version.
+    Against a stored row only ``last_change_ts`` is known, and the landing
+    wins unless the stored one is strictly newer. ``known`` (``order_id``,
+    ``version``) holds full version keys of landings loaded earlier, such as
+    by previous micro-batches; for those orders the landing must be strictly
+    newer in the full order. ``force`` reloads every chosen landing.
     """
     latest = docs.latest_per_order(valid)
     stored = stored_orders.select("order_id", F.col("last_change_ts").alias("stored_version"),
                                   F.lit(True).alias("is_stored"))
     joined = latest.join(stored, "order_id", "left")
     s, b = F.col("stored_version"), F.col("version_ts")
-    wins = F.lit(True) if force else (F.col("is_stored").isNull() | s.isNull() | (b.isNotNull() & (b >= s)))
-    return joined.withColumn("wins", wins).drop("stored_version", "is_stored")
+    wins = F.col("is_stored").isNull() | s.isNull() | (b.isNotNull() & (b >= s))
+    if known is not None:
+        joined = joined.join(known.select("order_id", F.col("version").alias("_known")), "order_id", "left")
+        wins = F.when(F.col("_known").isNotNull(), version_key() > F.col("_known")).otherwise(wins)
+    if force:
+        wins = F.lit(True)
+    cols = [c for c in joined.columns if c not in ("stored_version", "is_stored", "_known")]
+    return joined.select(*cols, wins.alias("wins"))
 
 
 @dataclass
@@ -108,15 +124,16 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
 
 def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables, profiles: DataFrame | None,
                   run_dir: str, loaded_at: datetime, only: DataFrame | None = None,
-                  force: bool = False) -> LoadResult:
+                  force: bool = False, known: DataFrame | None = None) -> LoadResult:
     """Load parsed landings into new tables under ``run_dir/tables``.
 
-    ``only`` (a frame of ``order_id``) restricts the load to those orders.
+    ``only`` (a frame of ``order_id``) restricts the load to those orders;
+    ``known`` is passed to ``choose_versions``.
     """
     valid = docs.valid_landings(landings)
     if only is not None:
         valid = valid.join(only.select("order_id").distinct(), "order_id", "left_semi")
-    chosen = stage(spark, choose_versions(valid, stored.shop_orders, force), f"{run_dir}/chosen")
+    chosen = stage(spark, choose_versions(valid, stored.shop_orders, force, known), f"{run_dir}/chosen")
     tables, clashes = build_tables(spark, valid, chosen, stored, profiles, loaded_at)
     root = f"{run_dir}/tables"
     write_tables(spark, tables, root)
