@@ -18,7 +18,11 @@ from orderlens.operators.normalize import _occurrence_order
 # The relay domain that masks a buyer's real address.
 MASK_SUFFIX = ".ct.maskrelay.example"
 
-_CP = F.col("doc.clientProfileData")
+
+
+def _cp() -> Column:
+    """The buyer block of a parsed document."""
+    return F.col("doc.clientProfileData")
 
 
 def _mask_pattern(suffix: str) -> str:
@@ -63,10 +67,10 @@ def with_directory_email(df: DataFrame, profiles: DataFrame, key: str = "profile
 
 def lookup_profile_email(valid: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per valid landing with a profile block: the buyer's real email and where it came from."""
-    keys = valid.filter(_CP.isNotNull()).select(
+    keys = valid.filter(_cp().isNotNull()).select(
         "landing_id",
-        blank_to_null(_CP["userProfileId"]).alias("profile_id"),
-        blank_to_null(_CP["email"]).alias("doc_email"),
+        blank_to_null(_cp()["userProfileId"]).alias("profile_id"),
+        blank_to_null(_cp()["email"]).alias("doc_email"),
     )
     found = with_directory_email(keys, profiles)
     return found.select(
@@ -89,17 +93,17 @@ def resolve_buyers(latest: DataFrame, shoppers: DataFrame) -> DataFrame:
     Only email-only buyers need the stored email owner, so only their rows
     carry a join key; every other row joins on NULL and passes straight through.
     """
-    profile = blank_to_null(_CP["userProfileId"])
-    email = blank_to_null(_CP["email"])
-    keyed = latest.withColumn("_lookup_email", F.when(_CP.isNotNull() & profile.isNull(), email))
+    profile = blank_to_null(_cp()["userProfileId"])
+    email = blank_to_null(_cp()["email"])
+    keyed = latest.withColumn("_lookup_email", F.when(_cp().isNotNull() & profile.isNull(), email))
     joined = keyed.join(email_owners(shoppers), F.col("_lookup_email") == F.col("owner_email"), "left")
     customer_id = (
-        F.when(_CP.isNull(), F.lit(None).cast("string"))
+        F.when(_cp().isNull(), F.lit(None).cast("string"))
         .when(profile.isNotNull(), F.concat(F.lit("u:"), profile))
         .when(email.isNotNull(), F.coalesce(F.col("email_owner"), F.concat(F.lit("e:"), email)))
         .otherwise(F.concat(F.lit("o:"), F.col("order_id")))
     )
-    is_corporate = F.when(_CP.isNotNull(), F.coalesce(_CP["isCorporate"], F.lit(False)))
+    is_corporate = F.when(_cp().isNotNull(), F.coalesce(_cp()["isCorporate"], F.lit(False)))
     return (joined.withColumn("customer_id", customer_id)
             .withColumn("is_corporate", is_corporate)
             .drop("_lookup_email", "owner_email", "email_owner"))
@@ -113,19 +117,19 @@ def customer_batch(buyers: DataFrame, profiles: DataFrame | None = None) -> Data
     """
     rows = buyers.filter(F.col("customer_id").isNotNull()).select(
         "customer_id", _occurrence_order(None).alias("v"),
-        blank_to_null(_CP["userProfileId"]).alias("profile_id"),
-        blank_to_null(_CP["email"]).alias("email"),
-        blank_to_null(_CP["firstName"]).alias("first_name"),
-        blank_to_null(_CP["lastName"]).alias("last_name"),
-        blank_to_null(_CP["phone"]).alias("phone"),
-        blank_to_null(_CP["document"]).alias("document"),
-        blank_to_null(_CP["documentType"]).alias("document_type"),
+        blank_to_null(_cp()["userProfileId"]).alias("profile_id"),
+        blank_to_null(_cp()["email"]).alias("email"),
+        blank_to_null(_cp()["firstName"]).alias("first_name"),
+        blank_to_null(_cp()["lastName"]).alias("last_name"),
+        blank_to_null(_cp()["phone"]).alias("phone"),
+        blank_to_null(_cp()["document"]).alias("document"),
+        blank_to_null(_cp()["documentType"]).alias("document_type"),
         "is_corporate",
-        blank_to_null(_CP["corporateName"]).alias("corporate_name"),
-        blank_to_null(_CP["tradeName"]).alias("trade_name"),
-        blank_to_null(_CP["stateInscription"]).alias("state_inscription"),
-        iso_to_utc_ms(_CP["birthDate"]).alias("birth_ts"),
-        blank_to_null(_CP["gender"]).alias("gender"),
+        blank_to_null(_cp()["corporateName"]).alias("corporate_name"),
+        blank_to_null(_cp()["tradeName"]).alias("trade_name"),
+        blank_to_null(_cp()["stateInscription"]).alias("state_inscription"),
+        iso_to_utc_ms(_cp()["birthDate"]).alias("birth_ts"),
+        blank_to_null(_cp()["gender"]).alias("gender"),
         F.col("version_ts").alias("source_change_ts"),
     )
     attrs = [c for c in rows.columns if c not in ("customer_id", "v")]

@@ -91,7 +91,8 @@ def parse_report(parsed: DataFrame) -> DataFrame:
         iso_to_utc_ms(d["creationDate"]).alias("creation_ts"),
         F.col("version_ts").alias("last_change_ts"),
         d["totalValue"].alias("total_value"),
-        F.when(d.isNotNull(), F.coalesce(F.size(d["items"]), F.lit(0))).cast("int").alias("item_count"),
+        F.when(d.isNotNull(), F.when(d["items"].isNull(), F.lit(0)).otherwise(F.size(d["items"])))
+        .cast("int").alias("item_count"),
         F.when(d.isNull(), F.lit(INVALID_JSON)).alias("error"),
     )
 

@@ -29,7 +29,10 @@ TOTALS_IDS = {"items_value": "Items", "shipping_value": "Shipping",
 # The identifier parameter that carries a coupon code.
 COUPON_PARAMETER = "couponCode@Marketing"
 
-_D = F.col("doc")
+
+
+def _doc() -> Column:
+    return F.col("doc")
 
 
 def _text(c: Column) -> Column:
@@ -38,29 +41,29 @@ def _text(c: Column) -> Column:
 
 def _from_totals(totals_id: str) -> Column:
     """Value of the last ``totals[]`` entry with this id and an integer value."""
-    matches = F.filter(_D["totals"], lambda t: (t["id"] == F.lit(totals_id)) & t["value"].isNotNull())
+    matches = F.filter(_doc()["totals"], lambda t: (t["id"] == F.lit(totals_id)) & t["value"].isNotNull())
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
 def money_columns() -> dict[str, Column]:
     """Order money: top-level fields, else ``totals[]``; the total is derived last."""
     parts = {
-        "items_value": F.coalesce(_D["itemsValue"], _from_totals(TOTALS_IDS["items_value"])),
-        "shipping_value": F.coalesce(_D["shippingValue"], _from_totals(TOTALS_IDS["shipping_value"])),
-        "discounts_value": F.coalesce(_D["discountsValue"], _from_totals(TOTALS_IDS["discounts_value"])),
-        "tax_value": F.coalesce(_D["taxValue"], _from_totals(TOTALS_IDS["tax_value"])),
+        "items_value": F.coalesce(_doc()["itemsValue"], _from_totals(TOTALS_IDS["items_value"])),
+        "shipping_value": F.coalesce(_doc()["shippingValue"], _from_totals(TOTALS_IDS["shipping_value"])),
+        "discounts_value": F.coalesce(_doc()["discountsValue"], _from_totals(TOTALS_IDS["discounts_value"])),
+        "tax_value": F.coalesce(_doc()["taxValue"], _from_totals(TOTALS_IDS["tax_value"])),
     }
     any_part = F.coalesce(*parts.values()).isNotNull()
     z = F.lit(0).cast("bigint")
     derived = (F.coalesce(parts["items_value"], z) + F.coalesce(parts["shipping_value"], z)
                - F.coalesce(parts["discounts_value"], z) + F.coalesce(parts["tax_value"], z))
-    total = F.coalesce(_D["totalValue"], _D["value"], F.when(any_part, derived))
+    total = F.coalesce(_doc()["totalValue"], _doc()["value"], F.when(any_part, derived))
     return {"total_value": total, **parts}
 
 
 def derive_order_totals(parsed: DataFrame) -> DataFrame:
     """Per landing with a JSON object body: the five money values of the order."""
-    return parsed.filter(_D.isNotNull()).select(
+    return parsed.filter(_doc().isNotNull()).select(
         "landing_id", *[c.alias(n) for n, c in money_columns().items()])
 
 
@@ -70,33 +73,33 @@ def order_rows(docs: DataFrame, *keep: str) -> DataFrame:
     ``docs`` holds ``order_id``, ``doc`` and ``version_ts``; the columns named
     in ``keep`` are carried through in front.
     """
-    status = _text(_D["status"])
-    mk = _D["marketingData"]
+    status = _text(_doc()["status"])
+    mk = _doc()["marketingData"]
     money = money_columns()
     return docs.select(
         *keep,
         "order_id",
-        _text(_D["sequence"]).alias("sequence"),
-        _text(_D["marketplaceOrderId"]).alias("marketplace_order_id"),
+        _text(_doc()["sequence"]).alias("sequence"),
+        _text(_doc()["marketplaceOrderId"]).alias("marketplace_order_id"),
         status.alias("status"),
-        _text(_D["statusDescription"]).alias("status_description"),
+        _text(_doc()["statusDescription"]).alias("status_description"),
         F.coalesce(status.isin(*COMPLETED_STATUSES), F.lit(False)).alias("is_completed"),
-        iso_to_utc_ms(_D["creationDate"]).alias("creation_ts"),
+        iso_to_utc_ms(_doc()["creationDate"]).alias("creation_ts"),
         F.col("version_ts").alias("last_change_ts"),
         money["total_value"].alias("total_value"),
         money["items_value"].alias("items_value"),
         money["shipping_value"].alias("shipping_value"),
         money["discounts_value"].alias("discounts_value"),
         money["tax_value"].alias("tax_value"),
-        _D["roundingValue"].alias("rounding_value"),
-        _text(_D["salesChannel"]).alias("sales_channel"),
-        _text(_D["seller"]).alias("seller"),
-        _text(_D["affiliateId"]).alias("affiliate_id"),
-        _text(_D["affiliateName"]).alias("affiliate_name"),
-        _text(_D["origin"]).alias("origin"),
-        _text(_D["source"]).alias("source"),
-        _text(_D["device"]).alias("device"),
-        _text(_D["userAgent"]).alias("user_agent"),
+        _doc()["roundingValue"].alias("rounding_value"),
+        _text(_doc()["salesChannel"]).alias("sales_channel"),
+        _text(_doc()["seller"]).alias("seller"),
+        _text(_doc()["affiliateId"]).alias("affiliate_id"),
+        _text(_doc()["affiliateName"]).alias("affiliate_name"),
+        _text(_doc()["origin"]).alias("origin"),
+        _text(_doc()["source"]).alias("source"),
+        _text(_doc()["device"]).alias("device"),
+        _text(_doc()["userAgent"]).alias("user_agent"),
         _text(mk["utmSource"]).alias("utm_source"),
         _text(mk["utmMedium"]).alias("utm_medium"),
         _text(mk["utmCampaign"]).alias("utm_campaign"),
@@ -105,7 +108,7 @@ def order_rows(docs: DataFrame, *keep: str) -> DataFrame:
         _text(mk["utmiCp"]).alias("utmi_cp"),
         _text(mk["utmiPart"]).alias("utmi_part"),
         _text(mk["coupon"]).alias("coupon"),
-        _text(_D["currencyCode"]).alias("currency"),
+        _text(_doc()["currencyCode"]).alias("currency"),
     )
 
 
@@ -119,7 +122,7 @@ def normalize_orders(valid: DataFrame) -> DataFrame:
 
 def order_lines(latest: DataFrame) -> DataFrame:
     """One line per item of each order's chosen document, ``pos`` from 0."""
-    exploded = latest.select("order_id", F.posexplode(_D["items"]).alias("pos", "it"))
+    exploded = latest.select("order_id", F.posexplode(_doc()["items"]).alias("pos", "it"))
     it = F.col("it")
     tag_values = F.transform(F.coalesce(it["priceTags"], F.array()), lambda t: t["value"])
     tag_sum = F.aggregate(tag_values, F.lit(0).cast("bigint"),
@@ -151,7 +154,7 @@ def order_lines(latest: DataFrame) -> DataFrame:
 
 def order_payments(latest: DataFrame) -> DataFrame:
     """One row per payment of each transaction; transactions without payments give none."""
-    tx = latest.select("order_id", F.posexplode(_D["paymentData"]["transactions"]).alias("transaction_pos", "tx"))
+    tx = latest.select("order_id", F.posexplode(_doc()["paymentData"]["transactions"]).alias("transaction_pos", "tx"))
     pay = tx.select("order_id", "transaction_pos", F.col("tx.transactionId").alias("transaction_id"),
                     F.posexplode(F.col("tx.payments")).alias("pos", "p"))
     p = F.col("p")
@@ -179,9 +182,9 @@ def order_payments(latest: DataFrame) -> DataFrame:
 
 def order_shipments(latest: DataFrame) -> DataFrame:
     """One row per logistics entry, with the first listed SLA and the order's delivery state."""
-    delivered = F.coalesce(_text(_D["status"]) == F.lit("delivered"), F.lit(False))
+    delivered = F.coalesce(_text(_doc()["status"]) == F.lit("delivered"), F.lit(False))
     ex = latest.select("order_id", delivered.alias("is_delivered"),
-                       F.posexplode(_D["shippingData"]["logisticsInfo"]).alias("pos", "li"))
+                       F.posexplode(_doc()["shippingData"]["logisticsInfo"]).alias("pos", "li"))
     li = F.col("li")
     return ex.select(
         "order_id",
@@ -201,12 +204,12 @@ def order_shipments(latest: DataFrame) -> DataFrame:
 
 def order_benefits(latest: DataFrame) -> DataFrame:
     """One row per benefit; the coupon comes from the benefit, the identifiers or the marketing data."""
-    rb = _D["ratesAndBenefitsData"]
+    rb = _doc()["ratesAndBenefitsData"]
     identifier_codes = F.filter(
         F.transform(rb["rateAndBenefitsIdentifiers"],
                     lambda i: _text(i["matchedParameters"][F.lit(COUPON_PARAMETER)])),
         lambda c: c.isNotNull())
-    order_coupon = F.coalesce(F.get(identifier_codes, 0), _text(_D["marketingData"]["coupon"]))
+    order_coupon = F.coalesce(F.get(identifier_codes, 0), _text(_doc()["marketingData"]["coupon"]))
     ex = latest.select("order_id", order_coupon.alias("order_coupon"),
                        F.posexplode(rb["benefits"]).alias("pos", "b"))
     b = F.col("b")
@@ -244,9 +247,9 @@ def _address(addr: Column, role: str) -> Column:
 
 def order_addresses(latest: DataFrame) -> DataFrame:
     """The shipping address and the first payment's billing address of each order."""
-    first_payment = F.get(F.get(_D["paymentData"]["transactions"], 0)["payments"], 0)
+    first_payment = F.get(F.get(_doc()["paymentData"]["transactions"], 0)["payments"], 0)
     both = F.array(
-        F.when(_D["shippingData"]["address"].isNotNull(), _address(_D["shippingData"]["address"], "shipping")),
+        F.when(_doc()["shippingData"]["address"].isNotNull(), _address(_doc()["shippingData"]["address"], "shipping")),
         F.when(first_payment["billingAddress"].isNotNull(), _address(first_payment["billingAddress"], "billing")),
     )
     return (latest.select("order_id", F.explode(F.filter(both, lambda a: a.isNotNull())).alias("a"))
@@ -257,7 +260,7 @@ def _item_occurrences(valid: DataFrame) -> DataFrame:
     """Every item of every valid landing with the landing's version, for catalog upserts."""
     return valid.select(
         "version_ts", "fetched_at", "landing_id",
-        F.posexplode(_D["items"]).alias("item_pos", "it"),
+        F.posexplode(_doc()["items"]).alias("item_pos", "it"),
     )
 
 
