@@ -16,27 +16,23 @@ ISO_WITH_OFFSET = (
 )
 
 
-def _part(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_WITH_OFFSET, idx)
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def iso_to_utc_ms(col: Column | str) -> Column:
     """Parse ISO-8601 text with an offset into a UTC ``TIMESTAMP_NTZ`` cut to ms.
 
     Non-ISO text, text without an offset, impossible dates and NULL give NULL.
+    The text is read as an instant (its own offset decides), turned into
+    epoch microseconds and rebuilt on the zoneless epoch, so the session
+    time zone and its daylight-saving gaps never enter.
     """
     text = F.col(col) if isinstance(col, str) else col
-    seconds = F.coalesce(F.nullif(_part(text, 3), F.lit("")), F.lit(":00"))
-    millis = F.rpad(F.substring(_part(text, 4), 2, 3), 3, "0")
-    wall_text = F.concat(_part(text, 1), F.lit(" "), _part(text, 2), seconds, F.lit("."), millis)
-    wall = F.try_to_timestamp(wall_text, F.lit("yyyy-MM-dd HH:mm:ss.SSS")).cast("timestamp_ntz")
-    offset = F.regexp_replace(_part(text, 5), ":", "")
-    is_zulu = offset == "Z"
-    sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-    hours = F.when(is_zulu, F.lit(0)).otherwise(F.substring(offset, 2, 2).try_cast("int"))
-    minutes = F.when(is_zulu, F.lit(0)).otherwise(F.substring(offset, 4, 2).try_cast("int"))
-    shift = F.make_dt_interval(F.lit(0), sign * hours, sign * minutes, F.lit(0).cast("decimal(18,6)"))
-    return F.when(text.rlike(ISO_WITH_OFFSET), wall - shift)
+    with_seconds = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})([Z+-])", "$1:00$2")
+    micros = F.unix_micros(F.try_to_timestamp(with_seconds))
+    millis = micros - F.pmod(micros, F.lit(1000))
+    return F.when(text.rlike(ISO_WITH_OFFSET),
+                  F.timestamp_add("MICROSECOND", millis, F.lit(_EPOCH).cast("timestamp_ntz")))
 
 
 def local_date(ts: Column | str, tz: str) -> Column:

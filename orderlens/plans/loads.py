@@ -21,6 +21,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.times import iso_to_utc_ms
 from orderlens.operators import customers as cu
 from orderlens.operators import documents as docs
 from orderlens.operators import maintain as mt
@@ -50,7 +51,12 @@ def prepare_landings(spark: SparkSession, feed: DataFrame, run_dir: str) -> Data
     return landings
 
 
-def version_key() -> "F.Column":
+def created_month_of_document() -> F.Column:
+    """UTC creation month of a parsed document, as the stored tables partition it."""
+    return F.date_format(iso_to_utc_ms(F.col("doc.creationDate")), "yyyy-MM")
+
+
+def version_key() -> F.Column:
     """Full version order of a landing: lastChange (missing lowest), fetched_at, landing_id."""
     return F.struct(F.col("version_ts").isNotNull().alias("has_version"), "version_ts", "fetched_at", "landing_id")
 
@@ -106,7 +112,14 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
         "order_shipments": nz.order_shipments(reloaded_docs),
         "order_benefits": nz.order_benefits(reloaded_docs),
     }
-    children = {name: mt.replace_children(getattr(stored, name), fresh[name], reloaded) for name in ORDER_CHILDREN}
+    # Stored child rows of a published version carry their order's month;
+    # new rows take it from their document, a join of batch size only.
+    months = reloaded_docs.select("order_id", created_month_of_document().alias("created_month"))
+    children = {}
+    for name in ORDER_CHILDREN:
+        old = getattr(stored, name)
+        new = fresh[name].join(months, "order_id", "left") if "created_month" in old.columns else fresh[name]
+        children[name] = mt.replace_children(old, new, reloaded)
     new_addresses = nz.order_addresses(reloaded_docs).withColumn(
         "created_at", F.lit(loaded_at).cast("timestamp_ntz"))
     addresses = mt.replace_children(stored.addresses, new_addresses, reloaded)
@@ -119,7 +132,11 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
 
     tables = {"shop_orders": shop_orders, **children, "shoppers": shoppers, "addresses": addresses,
               "catalog_products": catalog_products, "catalog_skus": catalog_skus}
-    return {n: df.select(*[f.name for f in schema_of(n).fields]) for n, df in tables.items()}, clashes
+    def columns(name: str, df: DataFrame) -> list[str]:
+        cols = [f.name for f in schema_of(name).fields]
+        return cols + (["created_month"] if name in ORDER_CHILDREN and "created_month" in df.columns else [])
+
+    return {n: df.select(*columns(n, df)) for n, df in tables.items()}, clashes
 
 
 def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables, profiles: DataFrame | None,

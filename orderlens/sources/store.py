@@ -28,6 +28,13 @@ def created_month(ts: str = "creation_ts"):
 
 
 def _with_month(name: str, df: DataFrame, orders: DataFrame) -> DataFrame:
+    """Adds ``created_month`` unless the rows already carry it.
+
+    Rows read from a published version carry their partition column, so only
+    tables without it (a first write) pay a join of children to their orders.
+    """
+    if "created_month" in df.columns:
+        return df
     if name == "shop_orders":
         return df.withColumn("created_month", created_month())
     months = orders.select("order_id", created_month().alias("created_month")).dropDuplicates(["order_id"])
@@ -43,6 +50,8 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     orders = tables.get("shop_orders")
     for name, df in tables.items():
         columns = [f.name for f in schema_of(name).fields]
+        if name in MONTH_PARTITIONED and name != "shop_orders" and "created_month" in df.columns:
+            columns.append("created_month")
         out = df.select(*columns)
         writer_df = _with_month(name, out, orders) if (name in MONTH_PARTITIONED and orders is not None) else out
         writer = writer_df.write.mode("errorifexists")
