@@ -124,7 +124,9 @@ def stream_order_feed(spark: SparkSession, feed: DataFrame, initial_root: str, o
 
 # --- The backlog fed by listing pages -------------------------------------------------
 
-_ADDED_SCHEMA = StructType(schema_of("order_queue").fields + StructType.fromDDL("batch_id BIGINT").fields)
+def _added_schema() -> StructType:
+    """Backlog rows plus the batch that added them."""
+    return StructType(schema_of("order_queue").fields + StructType.fromDDL("batch_id BIGINT").fields)
 
 
 def header_enqueuer(spark: SparkSession, backlog: DataFrame, out_root: str,
@@ -139,7 +141,7 @@ def header_enqueuer(spark: SparkSession, backlog: DataFrame, out_root: str,
 
     def handle(pages: DataFrame, batch_id: int) -> None:
         headers = hd.read_order_headers(pages)
-        earlier = read_or_empty(spark, added_path, _ADDED_SCHEMA)
+        earlier = read_or_empty(spark, added_path, _added_schema())
         seen = backlog.select("order_id").unionByName(
             earlier.filter(F.col("batch_id") < batch_id).select("order_id"))
         rows = mt.new_backlog_rows(headers, seen, queued_at).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -150,7 +152,7 @@ def header_enqueuer(spark: SparkSession, backlog: DataFrame, out_root: str,
 
 
 def added_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_or_empty(spark, f"{out_root.rstrip('/')}/added", _ADDED_SCHEMA)
+    return read_or_empty(spark, f"{out_root.rstrip('/')}/added", _added_schema())
 
 
 # --- Daily sales kept current ---------------------------------------------------------
