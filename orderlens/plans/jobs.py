@@ -423,7 +423,7 @@ WRITTEN_TABLES = ("shop_orders", *ORDER_CHILDREN, "shoppers", "catalog_products"
 def write_order_tables(spark: SparkSession, root: str) -> DataFrame:
     """Writes the stored tables to a new root (orders and children by creation month); row counts read back."""
     tables = {n: read_table(spark, root, n) for n in WRITTEN_TABLES}
-    return write_tables(spark, tables, f"{new_run_dir(spark, 'tables')}/tables")
+    return write_tables(spark, tables, f"{new_run_dir(spark, 'tables')}/tables", count_by_reading=True)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:

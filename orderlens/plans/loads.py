@@ -95,11 +95,16 @@ class LoadResult:
 
 
 def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, stored: OrderTables,
-                 profiles: DataFrame | None, loaded_at: datetime) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The nine new tables (lazy) and the customers whose email was withheld."""
+                 profiles: DataFrame | None, loaded_at: datetime,
+                 run_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The nine new tables (lazy) and the customers whose email was withheld.
+
+    ``chosen`` carries each order's chosen document, ``wins`` and its
+    resolved ``customer_id`` (see ``choose_versions``, ``resolve_buyers``).
+    """
     reloaded_docs = chosen.filter(F.col("wins"))
     reloaded = reloaded_docs.select("order_id")
-    buyers = cu.resolve_buyers(reloaded_docs, stored.shoppers)
+    buyers = reloaded_docs
 
     batch_orders = nz.order_rows(buyers, "customer_id")
     shop_orders = mt.upsert(stored.shop_orders, batch_orders, "order_id", "shop_orders", loaded_at,
@@ -125,7 +130,9 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
     addresses = mt.replace_children(stored.addresses, new_addresses, reloaded)
 
     merged_customers = mt.merge_customers(stored.shoppers, cu.customer_batch(buyers, profiles), loaded_at)
-    shoppers, clashes = cu.unique_emails(merged_customers.drop("from_batch"), stored.shoppers)
+    # Written once: the email check reads the merged rows twice (with and without an email).
+    merged_customers = stage(spark, merged_customers.drop("from_batch"), f"{run_dir}/merged_customers")
+    shoppers, clashes = cu.unique_emails(merged_customers, stored.shoppers)
 
     catalog_products = mt.merge_products(stored.catalog_products, nz.products(valid), loaded_at).drop("from_batch")
     catalog_skus = mt.merge_skus(stored.catalog_skus, nz.skus(valid), loaded_at).drop("from_batch")
@@ -150,8 +157,9 @@ def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables,
     valid = docs.valid_landings(landings)
     if only is not None:
         valid = valid.join(only.select("order_id").distinct(), "order_id", "left_semi")
-    chosen = stage(spark, choose_versions(valid, stored.shop_orders, force, known), f"{run_dir}/chosen")
-    tables, clashes = build_tables(spark, valid, chosen, stored, profiles, loaded_at)
+    versions = choose_versions(valid, stored.shop_orders, force, known)
+    chosen = stage(spark, cu.resolve_buyers(versions, stored.shoppers), f"{run_dir}/chosen")
+    tables, clashes = build_tables(spark, valid, chosen, stored, profiles, loaded_at, run_dir)
     root = f"{run_dir}/tables"
     write_tables(spark, tables, root)
     clashes.write.mode("errorifexists").parquet(f"{run_dir}/email_clashes")

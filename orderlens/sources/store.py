@@ -12,7 +12,7 @@ partition and are kept), so report scans prune whole months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -41,28 +41,31 @@ def _with_month(name: str, df: DataFrame, orders: DataFrame) -> DataFrame:
     return df.join(months, "order_id", "left")
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                 count_by_reading: bool = False) -> DataFrame:
     """Write each table under ``root`` and publish the version; returns the manifest.
 
     Child tables take their order's month from ``tables['shop_orders']`` when
-    it is among the tables written.
+    it is among the tables written. Row counts are observed while writing
+    (no extra pass); ``count_by_reading`` counts the written files instead.
     """
     orders = tables.get("shop_orders")
+    counts = {}
     for name, df in tables.items():
         columns = [f.name for f in schema_of(name).fields]
         if name in MONTH_PARTITIONED and name != "shop_orders" and "created_month" in df.columns:
             columns.append("created_month")
         out = df.select(*columns)
         writer_df = _with_month(name, out, orders) if (name in MONTH_PARTITIONED and orders is not None) else out
-        writer = writer_df.write.mode("errorifexists")
+        observed = Observation(f"rows_{name}")
+        writer = writer_df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if "created_month" in writer_df.columns:
             writer = writer.partitionBy("created_month")
         writer.parquet(table_path(root, name))
-    counts = [spark.read.parquet(table_path(root, n)).groupBy().count().select(
-        F.lit(n).alias("table_name"), F.col("count").alias("rows")) for n in tables]
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
+        counts[name] = observed.get["rows"]
+    if count_by_reading:
+        counts = {n: spark.read.parquet(table_path(root, n)).count() for n in tables}
+    manifest = spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{MANIFEST}")
     return read_manifest(spark, root)
 
