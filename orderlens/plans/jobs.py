@@ -140,9 +140,9 @@ def merge_customers(spark: SparkSession, root: str, now: datetime = AS_OF) -> Da
     """Upserts document buyers into the stored customers, withholding clashing emails."""
     shoppers = read_table(spark, root, "shoppers")
     buyers = cu.resolve_buyers(_latest(spark, root), shoppers)
-    merged = mt.merge_customers(shoppers, cu.customer_batch(buyers), now)
-    rows, clashes = cu.unique_emails(merged, shoppers)
     run = new_run_dir(spark, "merge-customers")
+    merged = loads.stage(spark, mt.merge_customers(shoppers, cu.customer_batch(buyers), now), f"{run}/merged")
+    rows, clashes = cu.unique_emails(merged, shoppers)
     rows.write.parquet(f"{run}/shoppers")
     clashes.write.parquet(f"{run}/email_clashes")
     return spark.read.parquet(f"{run}/shoppers").select(
