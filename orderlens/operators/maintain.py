@@ -2,8 +2,8 @@
 
 Parquet files are immutable, so every operator here is a pure function from
 the old table (and a batch) to the new table; callers write the result to a
-new folder. Merges are one keyed join of the stored table with a batch that
-has already been reduced to one row per key, so no key can multiply rows.
+new folder. The batch is always reduced to one row per key first, so no key
+can multiply rows, and stored rows outside the batch never meet it in a join.
 A batch row that would rewrite a stored row with identical content keeps the
 stored row, audit times included: loading the same feed twice changes nothing.
 """
@@ -28,12 +28,6 @@ def _ts(value: datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def _same(cols: list[str], left: str, right: str) -> Column:
-    """Null-safe equality of the listed columns between two aliased sides."""
-    return F.struct(*[F.col(f"{left}.{c}") for c in cols]).eqNullSafe(
-        F.struct(*[F.col(f"{right}.{c}") for c in cols]))
-
-
 def upsert(stored: DataFrame, batch: DataFrame, key: str, table: str, loaded_at: datetime,
            batch_wins: Column | None = None, sticky: tuple[str, ...] = ()) -> DataFrame:
     """Type-1 upsert of ``batch`` (one row per key) into ``stored``.
@@ -44,15 +38,21 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, table: str, loaded_at:
     the batch lacks (audit times, links it does not know) come from the
     stored row. ``created_at`` survives from the stored row; ``updated_at``
     moves only when the row really changes.
+
+    Stored rows whose key is not in the batch pass through an anti-join on
+    the batch keys, and only the stored rows the batch touches meet the
+    batch in a join. For an incremental batch Spark broadcasts its keys, so
+    the stored table is scanned but never shuffled.
     """
     columns = [f.name for f in schema_of(table).fields]
     audit = {"created_at", "updated_at"}
     business = [c for c in columns if c not in audit and c != key]
-    s = stored.select(*columns).alias("s")
+    keys = batch.select(key)
+    untouched = stored.join(keys, key, "left_anti").select(*columns, F.lit(False).alias("from_batch"))
+    s = stored.join(keys, key, "left_semi").select(*columns).alias("s")
     b = batch.alias("b")
-    joined = s.join(b, F.col(f"s.{key}") == F.col(f"b.{key}"), "full_outer")
-    in_batch = F.col(f"b.{key}").isNotNull()
-    wins = in_batch & (F.lit(True) if batch_wins is None else (F.col(f"s.{key}").isNull() | batch_wins))
+    joined = b.join(s, F.col(f"b.{key}") == F.col(f"s.{key}"), "left")
+    wins = F.lit(True) if batch_wins is None else (F.col(f"s.{key}").isNull() | batch_wins)
 
     def merged(c: str) -> Column:
         if c not in batch.columns:
@@ -64,13 +64,13 @@ def upsert(stored: DataFrame, batch: DataFrame, key: str, table: str, loaded_at:
     new_cols = {c: merged(c) for c in business}
     unchanged = F.col(f"s.{key}").isNotNull() & F.struct(*new_cols.values()).eqNullSafe(
         F.struct(*[F.col(f"s.{c}") for c in business]))
-    out = [F.coalesce(F.col(f"s.{key}"), F.col(f"b.{key}")).alias(key)]
+    out = [F.col(f"b.{key}").alias(key)]
     for c in business:
         out.append(F.when(wins, new_cols[c]).otherwise(F.col(f"s.{c}")).alias(c))
     out.append(F.coalesce(F.col("s.created_at"), _ts(loaded_at)).alias("created_at"))
     out.append(F.when(wins & ~unchanged, _ts(loaded_at)).otherwise(F.col("s.updated_at")).alias("updated_at"))
     out.append(wins.alias("from_batch"))
-    return joined.select(*out).select(*columns, "from_batch")
+    return untouched.unionByName(joined.select(*out).select(*columns, "from_batch"))
 
 
 def order_version_wins() -> Column:
