@@ -141,17 +141,26 @@ def customer_batch(buyers: DataFrame, profiles: DataFrame | None = None) -> Data
     return found.withColumn("email", F.coalesce("found_email", "email")).drop("found_email", "found_by")
 
 
-def unique_emails(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def unique_emails(rows: DataFrame, stored: DataFrame,
+                  touched: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Withhold emails that two customers would share; returns (rows, clashes).
 
     The customer that held the email in ``stored`` keeps it, else the lowest
     customer id. Rows with a NULL email skip the ranking entirely, so the
-    window only ever partitions real addresses.
+    window only ever partitions real addresses. ``touched`` (one ``email``
+    column) limits the ranking to the addresses a batch wrote: with stored
+    emails unique, no other address can clash, and the rest of the table
+    passes through an anti-join instead of a shuffle.
     """
+    candidates = rows.filter(F.col("email").isNotNull())
+    passthrough = rows.filter(F.col("email").isNull())
+    if touched is not None:
+        emails = touched.filter(F.col("email").isNotNull()).select("email").distinct()
+        passthrough = passthrough.unionByName(candidates.join(emails, "email", "left_anti"))
+        candidates = candidates.join(emails, "email", "left_semi")
     held = stored.filter(F.col("email").isNotNull()).select(
         F.col("customer_id").alias("_holder_id"), F.col("email").alias("_held_email"))
-    with_email = rows.filter(F.col("email").isNotNull())
-    ranked = (with_email
+    ranked = (candidates
               .join(held, (F.col("customer_id") == F.col("_holder_id")) & (F.col("email") == F.col("_held_email")),
                     "left")
               .withColumn("_held", F.col("_holder_id").isNotNull())
@@ -161,7 +170,7 @@ def unique_emails(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFr
     clashes = ranked.filter(F.col("_rank") > 1).select(
         "customer_id", F.col("email").alias("withheld_email"), F.col("_keeper").alias("kept_by"))
     kept = ranked.withColumn("email", F.when(F.col("_rank") == 1, F.col("email"))).drop("_held", "_rank", "_keeper")
-    return kept.unionByName(rows.filter(F.col("email").isNull())), clashes
+    return kept.unionByName(passthrough.select(*kept.columns)), clashes
 
 
 def export_masked_emails(shoppers: DataFrame, suffix: str = MASK_SUFFIX) -> DataFrame:

@@ -130,9 +130,10 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
     addresses = mt.replace_children(stored.addresses, new_addresses, reloaded)
 
     merged_customers = mt.merge_customers(stored.shoppers, cu.customer_batch(buyers, profiles), loaded_at)
-    # Written once: the email check reads the merged rows twice (with and without an email).
-    merged_customers = stage(spark, merged_customers.drop("from_batch"), f"{run_dir}/merged_customers")
-    shoppers, clashes = cu.unique_emails(merged_customers, stored.shoppers)
+    # Written once: the email check reads the merged rows more than once.
+    merged_customers = stage(spark, merged_customers, f"{run_dir}/merged_customers")
+    touched = merged_customers.filter(F.col("from_batch")).select("email")
+    shoppers, clashes = cu.unique_emails(merged_customers.drop("from_batch"), stored.shoppers, touched)
 
     catalog_products = mt.merge_products(stored.catalog_products, nz.products(valid), loaded_at).drop("from_batch")
     catalog_skus = mt.merge_skus(stored.catalog_skus, nz.skus(valid), loaded_at).drop("from_batch")

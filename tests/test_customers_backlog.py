@@ -128,3 +128,14 @@ def test_ingest_windows(spark):
     assert span("recent") == ("2024-03-21", "2024-03-31")
     assert span("rescan") == ("2024-02-10", "2024-03-31")
     assert span("backfill") == ("2024-01-31", "2024-02-10")
+
+
+def test_unique_emails_limited_to_touched_addresses(spark):
+    stored = shoppers(spark, [("e:b", None, "x@example.com"), ("d", None, "y@example.com")])
+    merged = shoppers(spark, [("a", None, "x@example.com"), ("e:b", None, "x@example.com"),
+                              ("d", None, "y@example.com"), ("c", None, None)])
+    touched = spark.createDataFrame([("x@example.com",)], "email string")
+    rows, clashes = cu.unique_emails(merged, stored, touched)
+    assert {r.customer_id: r.email for r in rows.collect()} == {
+        "a": None, "e:b": "x@example.com", "d": "y@example.com", "c": None}
+    assert [(r.customer_id, r.kept_by) for r in clashes.collect()] == [("a", "e:b")]
