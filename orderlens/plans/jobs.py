@@ -330,8 +330,8 @@ def queue_order_headers(spark: SparkSession, root: str, now: datetime = AS_OF, d
     orders, kept_children = mt.purge_channel(stored.shop_orders, children, channel)
     run = new_run_dir(spark, "queue")
     write_tables(spark, {"shop_orders": orders, **kept_children}, f"{run}/tables")
-    headers = hd.read_order_headers(read_table(spark, root, "header_pages"))
-    recent = hd.ingest_window(headers.filter(F.col("sales_channel") == F.lit(channel)), orders, hd.RECENT, now, days)
+    elements = hd.recent_channel_elements(read_table(spark, root, "header_pages"), channel, now, days)
+    recent = hd.latest_headers(elements)
     backlog = read_table(spark, root, "order_queue")
     added = loads.stage(spark, mt.new_backlog_rows(recent, backlog, now), f"{run}/added")
     backlog.unionByName(added).write.parquet(f"{run}/order_queue")

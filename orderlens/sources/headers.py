@@ -30,7 +30,11 @@ def read_order_headers(pages: DataFrame) -> DataFrame:
     one per id with partial aggregation, so repeats never reach the shuffle
     in bulk.
     """
-    el = header_elements(pages)
+    return latest_headers(header_elements(pages))
+
+
+def latest_headers(el: DataFrame) -> DataFrame:
+    """One header per order id from listing elements (see ``read_order_headers``)."""
     rank = F.struct("fetched_at", "page_id", (-F.col("list_pos")).alias("first_pos"))
     best = el.groupBy(F.col("h.orderId").alias("order_id")).agg(F.max_by("h", rank).alias("h"))
     h = F.col("h")
@@ -44,6 +48,14 @@ def read_order_headers(pages: DataFrame) -> DataFrame:
     )
 
 
+def recent_channel_elements(pages: DataFrame, channel: str, now: datetime, days: int = DEFAULT_DAYS) -> DataFrame:
+    """Listing elements of one sales channel created in [now - days, now + 1 day)."""
+    created = iso_to_utc_ms(F.col("h.creationDate"))
+    lo, hi = _ts(now - timedelta(days=days)), _ts(now + timedelta(days=1))
+    return header_elements(pages).filter(
+        (F.col("h.salesChannel") == F.lit(channel)) & (created >= lo) & (created < hi))
+
+
 def pages_per_order(pages: DataFrame) -> DataFrame:
     """How many distinct pages list each order id."""
     return header_elements(pages).groupBy(F.col("h.orderId").alias("order_id")).agg(
