@@ -144,12 +144,16 @@ def sample_languages(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int =
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...]) -> DataFrame:
-    """doc_id, lang_pred, score and symbols_per_phrase of each document.
+    """Add lang_pred, score and symbols_per_phrase to the documents, in place of columns of these names.
 
     ``score`` sets the best language's phrases against the others'. Null texts and texts without
     letters, and all texts if there are no samples, get ``und`` and score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(samples)
+    added = {"lang_pred": "string", "score": "double", "symbols_per_phrase": "double"}
+    docs = docs.drop(*added)
+    shared, schema = docs.sparkSession.sparkContext.broadcast(samples), docs.schema
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = parser(shared.value)
@@ -158,20 +162,19 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...])
             data, offsets = utf8(batch["text"])
             data, offsets = fold(data, offsets)
             bits = tool.phrases(data, offsets) * tool.bits
-            readable = batch["readable"].to_numpy(zero_copy_only=False).astype(bool)
+            readable = batch[-1].to_numpy(zero_copy_only=False).astype(bool)
             best = bits.argmin(axis=1)
             least = bits[np.arange(len(best)), best]
             share = 1 / np.exp2((least[:, None] - bits) / 8).sum(axis=1)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "lang_pred": pa.array(names[np.where(readable, best, -1)], pa.string()),
+                **{name: batch[name] for name in batch.schema.names[:-1]}, "lang_pred": pa.array(names[np.where(readable, best, -1)], pa.string()),
                 "score": np.where(readable, share, 0.0),
                 "symbols_per_phrase": np.where(readable, np.diff(offsets) * tool.bits[best] / np.maximum(least, 1), 0.0)})
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
     if not samples:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("symbols_per_phrase"))
-    return docs.select("doc_id", "text", readable).mapInArrow(
-        run, "doc_id long, lang_pred string, score double, symbols_per_phrase double")
+        return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("symbols_per_phrase"))
+    return docs.select("*", readable).mapInArrow(run, schema)
 
 
 def held_out(parts: int, part: int) -> F.Column:
@@ -182,5 +185,5 @@ def held_out(parts: int, part: int) -> F.Column:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_documents(spark, root)
-    found = identify_languages(docs, sample_languages(docs.where(~held_out(5, 0))))
+    found = identify_languages(docs.select("doc_id", "text"), sample_languages(docs.where(~held_out(5, 0))))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score", "symbols_per_phrase")

@@ -117,7 +117,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: each one repeated as often as the mix takes it, to the nearest whole."""
     copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
               .agg(F.sum(words_taken()).alias("_taken"), F.sum("size").alias("_size"))
-              .withColumn("_copies", F.round(F.col("_taken") / F.col("_size")).cast("int")).where("_copies > 0"))
+              .withColumn("_copies", F.round(F.try_divide("_taken", "_size")).cast("int")).where("_copies > 0"))
     return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
 from orderlens.llm.texts import read_documents
 
@@ -119,7 +120,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, digests: bool = False) -
         docs, schema = docs.select("doc_id", "text"), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     else:
         docs = docs.drop("token_ids", "decoded")
-        schema = docs.schema.add("token_ids", "array<int>").add("decoded", "binary")
+        schema = docs.schema.add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(shared.value)
