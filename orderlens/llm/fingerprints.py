@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import chunks, mix, shingles, utf8
+from orderlens.llm.texts import chunks, mix, schema_with, shingles, utf8
 
 BINS = 256
 WIDTH = 5
@@ -52,9 +52,7 @@ def add_fingerprints(texts: DataFrame, names: dict[str, str]) -> DataFrame:
     Null texts count as empty. Other columns stay, unless one has a new column's name.
     """
     kept = [c for c in texts.columns if c not in names and c not in names.values()]
-    schema = texts.select(*kept).schema
-    for name in names.values():
-        schema = schema.add(name, "string")
+    schema = schema_with(texts.select(*kept), **dict.fromkeys(names.values(), "string"))
 
     def digits(column: pa.Array) -> pa.Array:
         every, limits = utf8(column)

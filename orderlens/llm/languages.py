@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import read_documents, utf8
+from orderlens.llm.texts import read_documents, schema_with, utf8
 
 SAMPLE_DOCS = 96
 SAMPLE_CHARS = 400
@@ -151,9 +151,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...])
     """
     added = {"lang_pred": "string", "score": "double", "symbols_per_phrase": "double"}
     docs = docs.drop(*added)
-    shared, schema = docs.sparkSession.sparkContext.broadcast(samples), docs.schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
+    shared, schema = docs.sparkSession.sparkContext.broadcast(samples), schema_with(docs, **added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = parser(shared.value)

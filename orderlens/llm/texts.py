@@ -12,6 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 CHUNK = 1 << 20
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +22,11 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def schema_with(df: DataFrame, **added: str) -> StructType:
+    """The schema of ``df`` and further columns of the given types."""
+    return StructType([*df.schema.fields, *(StructField(name, DataType.fromDDL(kind)) for name, kind in added.items())])
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column, end to end, and the offsets of its rows (null: empty)."""
     column = column.cast(pa.large_string()).fill_null("")

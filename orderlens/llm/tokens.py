@@ -26,9 +26,8 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from orderlens.llm.texts import read_documents
+from orderlens.llm.texts import read_documents, schema_with
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -120,7 +119,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, digests: bool = False) -
         docs, schema = docs.select("doc_id", "text"), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     else:
         docs = docs.drop("token_ids", "decoded")
-        schema = docs.schema.add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType())
+        schema = schema_with(docs, token_ids="array<int>", decoded="binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(shared.value)
