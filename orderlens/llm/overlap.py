@@ -8,24 +8,27 @@ the full sets.
 One tree over everything would compare too much, so trees are built per block. A block holds
 the documents that have one of their rarest shingles in common. Documents similar enough always
 share one of those, so no link is lost. Within a block, each document first meets its
-first possible partner only; links found that way join large groups of near copies. A second pass then
-looks for links between documents that are still apart.
+first possible partner only; links found that way join large groups of near copies. A second
+pass, with finer groups of shingles, looks for links between documents that are still apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.texts import chunks, read_documents, shingles, utf8
 from orderlens.operators.components import connected_components
 from orderlens.session import new_run_dir
 
-GROUPS = 32
+COARSE_GROUPS = 32
+TREE_GROUPS = 128
+MEMBERS = 8  # of a fine group, on average
+MARKS = 1 << 20
 COUNTERS = 1 << 16
 LEAF = 32
 FAN = 8
@@ -73,26 +76,30 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n (distinct shingles), key_a and key_b (name of the set), counts per group and the
-    rarest shingles, of which similar documents share at least one."""
+    """doc_id, n (distinct shingles), key_a and key_b (name of the set), counts per fine and coarse
+    group, and the rarest shingles, of which similar documents share at least one."""
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, hashes, at in texts_in(batches, width):
             n = np.diff(at)
             row = np.repeat(np.arange(len(n)), n)
-            group = (hashes >> np.uint64(40)) % np.uint64(GROUPS)
-            counts = np.bincount(row * GROUPS + group.astype(np.int64), minlength=len(n) * GROUPS).astype(np.int32)
+            place = (hashes >> np.uint64(48)).astype(np.int64)
+            bits = np.clip(np.ceil(np.log2(np.maximum(n, 1) / MEMBERS)), np.log2(TREE_GROUPS), 16).astype(np.int64)
+            starts = np.concatenate(([0], np.cumsum(1 << bits)))
+            fine = np.bincount(starts[row] + (place >> (16 - bits[row])), minlength=starts[-1]).astype(np.uint16)
+            coarse = np.bincount(row * COARSE_GROUPS + place * COARSE_GROUPS // (1 << 16), minlength=len(n) * COARSE_GROUPS)
             order = np.lexsort((hashes, frequencies.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], row))
             needed = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
             rare = order[np.arange(len(order)) - np.repeat(at[:-1], n) < np.repeat(needed, n)]
             key_a, key_b = set_keys(hashes, at)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n": n.astype(np.int64), "key_a": key_a, "key_b": key_b,
-                "counts": pa.array([x.tobytes() for x in counts.reshape(-1, GROUPS)], pa.binary()),
+                "fine": pa.array([fine[i:j].tobytes() for i, j in zip(starts, starts[1:])], pa.binary()),
+                "coarse": pa.array([x.tobytes() for x in coarse.astype(np.uint16).reshape(-1, COARSE_GROUPS)], pa.binary()),
                 "rare": pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(needed))).astype(np.int32), hashes[rare].view(np.int64))})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, key_a long, key_b long, counts binary, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, key_a long, key_b long, fine binary, coarse binary, rare array<long>")
 
 
 class CountTree:
@@ -133,6 +140,11 @@ class CountTree:
         return rows[enough(np.minimum(self.points[rows], point).sum(1), self.n[rows] + size, percent)]
 
 
+def fold(counts: bytes, groups: int) -> np.ndarray:
+    """Counts of a document in fewer, wider groups."""
+    return np.frombuffer(counts, np.uint16).reshape(groups, -1).sum(1, dtype=np.int64)
+
+
 def enough(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets with this many shared members and sizes (added up) are similar enough."""
     return (100 + percent) * shared >= percent * sizes
@@ -158,7 +170,8 @@ def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
 
     def pairs(table: pa.Table) -> np.ndarray:
         block, ids, n, labels = (table[c].to_numpy() for c in ("block", "id", "n", "label"))
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(-1, GROUPS)
+        groups = TREE_GROUPS if every else COARSE_GROUPS
+        points = np.array([fold(x, groups) for x in table["counts"].to_pylist()], np.int32).reshape(-1, groups)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         ends = np.append(starts[1:], len(block))
         first = np.repeat(starts, ends - starts)
@@ -195,23 +208,52 @@ def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return blocks.mapInArrow(run, "a long, b long").distinct()
 
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough. ``sets``: id, hashes (ascending, as bytes)."""
+def shared_at_most(x: bytes, y: bytes) -> tuple[int, int]:
+    """A bound on the shared members of two sets from their fine counts, and their sizes added up."""
+    groups = min(len(x), len(y)) // 2
+    x, y = fold(x, groups), fold(y, groups)
+    return int(np.minimum(x, y).sum()), int(x.sum() + y.sum())
+
+
+def shared_members(x: bytes, y: bytes) -> tuple[int, int]:
+    """The number of shared members of two sets of hashes, and their sizes added up."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+    return np.count_nonzero(y[at] == x), len(x) + len(y)
+
+
+def keep_similar(pairs: DataFrame, sides: DataFrame, shared: Callable[[bytes, bytes], tuple[int, int]], percent: int) -> DataFrame:
+    """The pairs (a, b) that share enough by ``shared``. ``sides``: id and the bytes it compares."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                keep.append(bool(enough(np.count_nonzero(y[at] == x), len(x) + len(y), percent)))
+            keep = [bool(enough(*shared(x, y), percent)) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    full = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("x")), "a")
-    full = full.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("y")), "b")
+    full = pairs.join(sides.toDF("a", "x"), "a").join(sides.toDF("b", "y"), "b")
     return full.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
+def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """id and hashes (ascending, as bytes) of the sets in ``wanted``: id, key_a, key_b.
+
+    Most documents drop out before the join: hashes of the wanted ids, of which there is a fixed
+    number at most, are broadcast as marks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found, at in texts_in(batches, width):
+            key_a, key_b = set_keys(found, at)
+            data = pa.array([found[i:j].tobytes() for i, j in zip(at, at[1:])], pa.binary())
+            right = (key_a == batch["key_a"].to_numpy()) & (key_b == batch["key_b"].to_numpy())
+            yield pa.RecordBatch.from_pydict({"id": batch["id"], "hashes": data}).filter(pa.array(right))
+
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
+    marked = docs.select(F.col("doc_id").alias("id"), "text").withColumn("mark", mark)
+    near = marked.join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi")
+    return near.join(wanted, "id").select("id", "text", "key_a", "key_b").mapInArrow(run, "id long, hashes binary")
+
+
 def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles and component_id of each document.
 
@@ -232,30 +274,34 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     named = profiles.where("n > 0 and doc_id is not null").groupBy("doc_id").agg(F.min(F.struct("n", "key_a", "key_b")).alias("key"))
     first = named.groupBy("key").agg(F.min("doc_id").alias("id"))
     alike = stored(named.join(first, "key").select("doc_id", "id", F.col("key.key_a").alias("key_a"), F.col("key.key_b").alias("key_b")), "alike")
-    chosen = alike.where("doc_id = id").select("id", F.struct("key_a", "key_b").alias("key"))
-    points = profiles.withColumn("key", F.struct("key_a", "key_b")).withColumnRenamed("doc_id", "id").join(chosen, ["id", "key"])
-    rare = points.select("id", F.explode("rare").alias("block"))
-    shared = rare.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
-    members = rare.join(shared, "block").join(points.select("id", "n", "counts"), "id")
-    members = stored(members.select("block", "id", "n", "counts").dropDuplicates(["block", "id"]), "members")
-
-    start = stored(candidate_pairs(members.withColumn("label", F.col("id")), percent, every=False), "first_pairs")
-    wanted = start.select(F.col("a").alias("id")).union(start.select("b")).distinct().join(chosen, "id")
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found, at in texts_in(batches, width):
-            key_a, key_b = set_keys(found, at)
-            data = pa.array([found[i:j].tobytes() for i, j in zip(at, at[1:])], pa.binary())
-            right = (key_a == batch["key_a"].to_numpy()) & (key_b == batch["key_b"].to_numpy())
-            yield pa.RecordBatch.from_pydict({"id": batch["id"], "hashes": data}).filter(pa.array(right))
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id").select("id", "text", "key.key_a", "key.key_b")
-    sets = stored(texts.mapInArrow(hashes, "id long, hashes binary").dropDuplicates(["id"]), "sets")
-    links = stored(verify(start, sets, percent), "first_links")
+    chosen = alike.where("doc_id = id").select("id", "key_a", "key_b")
+    points = profiles.withColumnRenamed("doc_id", "id").select("id", "n", "key_a", "key_b", "coarse", "fine").join(chosen, ["id", "key_a", "key_b"])
+    rare = profiles.where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", F.explode("rare").alias("block"))
+    # Similar sets have similar sizes: a document without a partner of its size leaves the block.
+    by_size = Window.partitionBy("block").orderBy("n")
+    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
+    shared = rare.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)).where(
+        "near").select("block", "id")
+    members = stored(shared, "members")
+
+    coarse = points.select("id", "n", F.col("coarse").alias("counts"), F.col("id").alias("label"))
+    start = stored(candidate_pairs(members.join(coarse, "id"), percent, every=False), "first_pairs")
+    possible = start.select(F.col("a").alias("id")).union(start.select("b")).distinct()
+    fine = stored(points.join(possible, "id").select("id", "n", "fine"), "possible")
+
+    def links_among(pairs: DataFrame, name: str) -> DataFrame:
+        likely = stored(keep_similar(pairs, fine.select("id", "fine"), shared_at_most, percent), f"{name}_likely")
+        wanted = stored(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct().join(chosen, "id"), f"{name}_wanted")
+        sets = stored(full_sets(docs, wanted, width), f"{name}_sets")
+        return stored(keep_similar(likely, sets, shared_members, percent), name)
+
+    links = links_among(start, "links")
     labels = connected_components(links)
-    labelled = members.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("component", "id"))
-    rest = candidate_pairs(labelled, percent, every=True).join(start, ["a", "b"], "left_anti")
-    more = stored(verify(rest, sets, percent), "more_links")
+    # Only documents that had a possible partner can have another one.
+    apart = fine.withColumnRenamed("fine", "counts").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "label", F.coalesce("component", "id")).drop("component")
+    rest = candidate_pairs(members.join(apart, "id"), percent, every=True).join(start, ["a", "b"], "left_anti")
+    more = links_among(rest, "more_links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     joined = alike.join(labels, F.col("id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
