@@ -25,6 +25,7 @@ SAMPLE_DOCS = 96
 SAMPLE_CHARS = 400
 SEGMENT = 1024
 LANES = 1 << 13
+ROWS = 1000
 UNKNOWN = "und"
 
 
@@ -83,14 +84,14 @@ class Parser:
         for _, text in samples:
             steps = suffix_automaton(text)
             # An entry holds the start of the next state's row, doubled, plus 1 if a new phrase begins.
-            root = np.full(width, 2 * start * width + 1, np.int64)
+            root = np.full(width, 2 * start * width + 1, np.int32)
             for symbol, to in steps[0].items():
                 root[self.symbol[symbol]] = 2 * (start + to) * width + 1
             table = np.tile(root, (len(steps), 1))
             for state, row in enumerate(steps):
                 for symbol, to in row.items():
                     table[state, self.symbol[symbol]] = 2 * (start + to) * width
-            tables.append(table.astype(np.int32))
+            tables.append(table)
             self.roots.append(2 * start * width)
             start += len(steps)
         self.table = np.concatenate(tables).ravel()
@@ -156,9 +157,8 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...])
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = parser(shared.value)
         names = np.array([*tool.languages, UNKNOWN], object)
-        for batch in batches:
-            data, offsets = utf8(batch["text"])
-            data, offsets = fold(data, offsets)
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, whole.num_rows, ROWS)):
+            data, offsets = fold(*utf8(batch["text"]))
             bits = tool.phrases(data, offsets) * tool.bits
             readable = batch[-1].to_numpy(zero_copy_only=False).astype(bool)
             best = bits.argmin(axis=1)

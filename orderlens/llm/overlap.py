@@ -298,9 +298,11 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     links = links_among(start, "links")
     labels = connected_components(links)
     # Only documents that had a possible partner can have another one.
-    apart = fine.withColumnRenamed("fine", "counts").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "label", F.coalesce("component", "id")).drop("component")
-    rest = candidate_pairs(members.join(apart, "id"), percent, every=True).join(start, ["a", "b"], "left_anti")
+    apart = fine.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("label"))
+    block = Window.partitionBy("block")
+    mixed = members.join(apart, "id").withColumn("one", F.min("label").over(block) == F.max("label").over(block)).where("not one").drop("one")
+    mixed = mixed.join(fine.withColumnRenamed("fine", "counts"), "id")
+    rest = candidate_pairs(mixed, percent, every=True).join(start, ["a", "b"], "left_anti")
     more = links_among(rest, "more_links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
