@@ -8,8 +8,3 @@ def blank_to_null(col: Column | str) -> Column:
     """The loader's falsy default for text: an empty string becomes NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.nullif(c, F.lit(""))
-
-
-def first_present(*cols: Column) -> Column:
-    """First argument that is neither NULL nor ''."""
-    return F.coalesce(*[blank_to_null(c) for c in cols])

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time with an explicit offset: date, hour:minute, optional
-# seconds and fraction (any number of digits), then 'Z' or +hh:mm / +hhmm.
+# seconds and fraction (any number of digits), then 'Z' or +hh:mm / +hhmm / +hh.
 ISO_WITH_OFFSET = (
-    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+    r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
 )
 
 

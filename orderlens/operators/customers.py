@@ -91,11 +91,13 @@ def resolve_buyers(latest: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Adds ``customer_id`` and ``is_corporate`` to each order's chosen document.
 
     Only email-only buyers need the stored email owner, so only their rows
-    carry a join key; every other row joins on NULL and passes straight through.
+    join on an email. Every other row gets a key of its own that no email equals,
+    which spreads these rows over all tasks; a shared NULL would send them to one.
     """
     profile = blank_to_null(_cp()["userProfileId"])
     email = blank_to_null(_cp()["email"])
-    keyed = latest.withColumn("_lookup_email", F.when(_cp().isNotNull() & profile.isNull(), email))
+    lookup = F.when(_cp().isNotNull() & profile.isNull(), email)
+    keyed = latest.withColumn("_lookup_email", F.coalesce(lookup, F.concat(F.lit("\0order "), "order_id")))
     joined = keyed.join(email_owners(shoppers), F.col("_lookup_email") == F.col("owner_email"), "left")
     customer_id = (
         F.when(_cp().isNull(), F.lit(None).cast("string"))

@@ -41,6 +41,17 @@ def has_repeated_item_key(items: Column) -> Column:
     return F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; keys may repeat.
+
+    The text must be the only element of an array and the only value of an
+    object around it, so anything after its last brace breaks one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}")))) == 1
+    return F.coalesce(text.rlike(r"^\s*\{") & alone & closed, F.lit(False))
+
+
 def parse_landings(feed: DataFrame) -> DataFrame:
     """Parse each body against the declared document schema, keeping a reason instead of failing.
 
@@ -50,8 +61,7 @@ def parse_landings(feed: DataFrame) -> DataFrame:
     landing. A mistyped field (text in a money field) only nulls that field.
     """
     body = F.col("body")
-    is_object = F.try_parse_json(body).isNotNull() & body.rlike(r"^\s*\{")
-    doc = F.when(is_object, F.from_json(body, order_document_schema()))
+    doc = F.when(is_json_object(body), F.from_json(body, order_document_schema()))
     parsed = feed.withColumn("doc", doc)
     doc_order_id = blank_to_null(F.col("doc.orderId"))
     reason = (

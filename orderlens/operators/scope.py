@@ -79,15 +79,6 @@ def filter_order_scope(orders: DataFrame, scope: Scope, with_dates: bool = True)
     return df.withColumn("local_date", local_date("creation_ts", scope.tz))
 
 
-def scope_months(scope: Scope) -> list[date]:
-    first = scope.start.replace(day=1)
-    months = []
-    while first <= scope.end:
-        months.append(first)
-        first = (first.replace(day=28) + timedelta(days=4)).replace(day=1)
-    return months
-
-
 def month_spine(spark: SparkSession, scope: Scope) -> DataFrame:
     """One row per calendar month touched by the scope, as its first day.
 

@@ -7,12 +7,8 @@ keys; a key joins the graph only when at least one customer holds it as its
 own email, so two customers that merely share a directory email are not
 linked unless someone actually owns that address.
 
-Identities are the connected components of that graph, found by min-label
-propagation: each round is two grouped minimums (customer to key, key to
-customer), both with partial aggregation, so a key shared by a third of all
-customers is still reduced map-side. Rounds repeat until no label changes;
-every round's labels are written to the run folder, which keeps the lineage
-one round deep and lets a lost executor redo a single round.
+Identities are the connected components of that graph. The number of rounds
+to find them grows with the logarithm of the longest chain of customers.
 """
 
 from __future__ import annotations
@@ -20,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.components import connected_components
 from orderlens.operators.customers import normalized_email
-from orderlens.plans.loads import stage
-from orderlens.session import new_run_dir
 from orderlens.sources.tables import read_table
 
 
@@ -41,33 +36,15 @@ def email_memberships(shoppers: DataFrame, profiles: DataFrame) -> DataFrame:
     return own.unionByName(borrowed).distinct()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, run_dir: str,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """Smallest ``customer_id`` of each customer's component, by min-label propagation.
-
-    ``nodes`` holds ``customer_id``; ``edges`` holds (customer_id, email_key).
-    """
-    labels = stage(spark, nodes.select("customer_id", F.col("customer_id").alias("label")), f"{run_dir}/labels-0")
-    edges = stage(spark, edges, f"{run_dir}/edges")
-    for round_no in range(1, max_rounds + 1):
-        key_labels = (edges.join(labels, "customer_id")
-                      .groupBy("email_key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_labels, "email_key")
-                   .groupBy("customer_id").agg(F.min("key_label").alias("offered")))
-        updated = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed")))
-        updated = stage(spark, updated, f"{run_dir}/labels-{round_no}")
-        if not updated.filter(F.col("changed")).limit(1).collect():
-            return updated.select("customer_id", "label")
-        labels = updated.select("customer_id", "label")
-    raise RuntimeError(f"identity labels did not settle in {max_rounds} rounds")
-
-
-def resolve_identities(spark: SparkSession, shoppers: DataFrame, profiles: DataFrame, run_dir: str) -> DataFrame:
+def resolve_identities(shoppers: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per customer: its identity (smallest member id) and the identity's size."""
-    labels = connected_components(spark, shoppers.select("customer_id"),
-                                  email_memberships(shoppers, profiles), run_dir)
+    # Prefixes keep ids and emails apart and let a customer, never an email, be the smallest node.
+    edges = email_memberships(shoppers, profiles).select(
+        F.concat(F.lit("c"), "customer_id").alias("customer"), F.concat(F.lit("e"), "email_key").alias("key"))
+    found = connected_components(edges).where("node like 'c%'").select(
+        F.substring("node", 2, 2 ** 30).alias("customer_id"), F.substring("component", 2, 2 ** 30).alias("found"))
+    labels = shoppers.select("customer_id").join(found, "customer_id", "left").select(
+        "customer_id", F.coalesce("found", "customer_id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("identity_id"), "component_size")
@@ -75,6 +52,5 @@ def resolve_identities(spark: SparkSession, shoppers: DataFrame, profiles: DataF
 
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Groups the stored customers into identities across emails, masks and directory records."""
-    run = new_run_dir(spark, "identity")
-    return resolve_identities(spark, read_table(spark, root, "shoppers"),
-                              read_table(spark, root, "profile_directory"), run)
+    return resolve_identities(read_table(spark, root, "shoppers"),
+                              read_table(spark, root, "profile_directory"))

@@ -40,7 +40,9 @@ def check_limit(limit: int | None, maximum: int) -> int | None:
         return None
     if not isinstance(limit, int) or limit < 0:
         raise ValueError(f"limit must be a non-negative integer, got {limit!r}")
-    return min(limit, maximum)
+    if limit > maximum:
+        raise ValueError(f"limit must be at most {maximum}, got {limit}")
+    return limit
 
 
 # ---- one-row summaries ------------------------------------------------------------
@@ -227,11 +229,6 @@ def cohort_matrix(orders: DataFrame, scope: Scope) -> DataFrame:
             .orderBy("cohort_month", "order_month"))
 
 
-def cohort_axis(orders: DataFrame, scope: Scope) -> DataFrame:
-    """The full month axis the cohort matrix is drawn on."""
-    return month_spine(orders.sparkSession, scope)
-
-
 def new_vs_returning(orders: DataFrame, scope: Scope) -> DataFrame:
     history = _customer_orders(orders, scope, with_dates=False).filter(F.col("creation_ts").isNotNull())
     first = history.groupBy("customer_id").agg(F.min(month_start(F.col("local_date"))).alias("first_month"))

@@ -18,7 +18,7 @@ job runs unchanged on live data.
 from __future__ import annotations
 
 import importlib
-import zlib
+import uuid
 from collections.abc import Callable, Iterator
 from datetime import date, datetime, timedelta
 
@@ -73,7 +73,9 @@ class OrderListingReader(DataSourceReader):
             lo, hi = pending.pop()
             first = fetch(_iso(lo), _iso(hi), 1, self.per_page, self.channel)
             pages = int(first["paging"]["pages"] or 0)
-            if pages > self.max_pages and hi - lo > timedelta(seconds=1):
+            if pages > self.max_pages and hi - lo <= timedelta(seconds=1):
+                raise RuntimeError(f"{pages} pages from {_iso(lo)} to {_iso(hi)}: the service lists no more than {self.max_pages}")
+            if pages > self.max_pages:
                 middle = lo + (hi - lo) / 2
                 pending.extend([(middle, hi), (lo, middle)])
                 continue
@@ -136,7 +138,7 @@ def fetch_documents(ids: DataFrame, transport: str) -> DataFrame:
                     body, error = get(order_id), None
                 except Exception as exc:
                     body, error = None, f"{type(exc).__name__}: {exc}"[:2000]
-                landing = zlib.crc32(f"{order_id}|{fetched.isoformat()}".encode()) | (int(fetched.timestamp()) << 32)
+                landing = uuid.uuid4().int >> 65
                 rows.append((landing, order_id, fetched, body, error))
             yield pd.DataFrame(rows, columns=["landing_id", "order_id", "fetched_at", "body", "error"])
 

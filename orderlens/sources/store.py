@@ -64,7 +64,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         writer.parquet(table_path(root, name))
         counts[name] = observed.get["rows"]
     if count_by_reading:
-        counts = {n: spark.read.parquet(table_path(root, n)).count() for n in tables}
+        counts = {n: read_stored(spark, root, n).count() for n in tables}
     manifest = spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/{MANIFEST}")
     return read_manifest(spark, root)

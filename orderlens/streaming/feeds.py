@@ -28,17 +28,24 @@ from orderlens.operators.scope import DEFAULT_ZONE
 from orderlens.plans import loads
 from orderlens.sources import headers as hd
 from orderlens.sources.schemas import schema_of
-from orderlens.sources.tables import OrderTables
+from orderlens.sources.tables import OrderTables, table_path
 
 _LOG_SCHEMA = "path STRING, batch_id BIGINT"
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table read as a stream of its files, with the declared schema."""
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table read as a stream of its files, with the declared schema.
+
+    The table is a folder of Parquet files or one file; a missing table raises.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    reader = spark.readStream.schema(schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if status.isDirectory():
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

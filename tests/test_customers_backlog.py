@@ -76,7 +76,7 @@ def test_identity_components_are_transitive(spark, tmp_path):
                             ("c", "u2", "other@example.com"), ("d", None, "two@example.com"),
                             ("e", None, "two@example.com-77b.ct.maskrelay.example"), ("f", None, None)])
     got = {r.customer_id: (r.identity_id, r.component_size)
-           for r in resolve_identities(spark, rows, profiles(spark), str(tmp_path / "run")).collect()}
+           for r in resolve_identities(rows, profiles(spark)).collect()}
     assert got["a"] == got["b"] == ("a", 2)
     assert got["c"] == got["d"] == got["e"] == ("c", 3)
     assert got["f"] == ("f", 1)
