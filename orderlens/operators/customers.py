@@ -40,29 +40,29 @@ def is_masked(email: Column, suffix: str = MASK_SUFFIX) -> Column:
     return F.coalesce(email.endswith(F.lit(suffix)), F.lit(False))
 
 
-def directory_emails(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable directory emails by ``user_id`` and by record ``id``, one row per key.
+def directory_emails(profiles: DataFrame) -> DataFrame:
+    """The usable email of each directory ``key``, and whether it was ``found_by`` user_id or id.
 
-    Records with a NULL or empty email are skipped; among several records the
-    lowest record id wins.
+    Records with a NULL or empty email are skipped. A match on ``user_id`` comes before one on the
+    record's ``id``; among several records the lowest id wins.
     """
     usable = profiles.filter(blank_to_null(F.col("email")).isNotNull())
-    by_user = (usable.filter(F.col("user_id").isNotNull())
-               .groupBy("user_id").agg(F.min_by("email", "id").alias("user_email")))
-    by_id = usable.groupBy("id").agg(F.min_by("email", "id").alias("id_email"))
-    return by_user, by_id
+    names = F.explode(F.array(*[F.struct(F.col(c).alias("key"), F.lit(c).alias("found_by")) for c in ("user_id", "id")]))
+    named = usable.select("id", "email", names.alias("name")).select("id", "email", "name.*").filter(F.col("key").isNotNull())
+    best = F.min(F.struct(F.col("found_by") != "user_id", F.col("id").isNull(), "id", "email", "found_by"))
+    return named.groupBy("key").agg(best.alias("best")).select(
+        "key", F.col("best.email").alias("found_email"), F.col("best.found_by").alias("found_by"))
 
 
 def with_directory_email(df: DataFrame, profiles: DataFrame, key: str = "profile_id") -> DataFrame:
-    """Adds ``found_email`` and ``found_by`` ('user_id', 'id' or NULL) for the profile id in ``key``."""
-    by_user, by_id = directory_emails(profiles)
-    joined = (df.join(by_user, F.col(key) == F.col("user_id"), "left").drop("user_id")
-              .join(by_id, F.col(key) == F.col("id"), "left").drop("id"))
-    return (joined
-            .withColumn("found_email", F.coalesce("user_email", "id_email"))
-            .withColumn("found_by", F.when(F.col("user_email").isNotNull(), F.lit("user_id"))
-                        .when(F.col("id_email").isNotNull(), F.lit("id")))
-            .drop("user_email", "id_email"))
+    """Adds ``found_email`` and ``found_by`` ('user_id', 'id' or NULL) for the profile id in ``key``.
+
+    Rows without a profile id get a key of their own that matches nothing, so they don't meet in
+    one task. A single join lets adaptive execution split a profile with very many rows.
+    """
+    own = F.concat(F.lit("\0row "), F.xxhash64(*df.columns).cast("string"))
+    keyed = df.withColumn("_key", F.coalesce(key, own))
+    return keyed.join(directory_emails(profiles), F.col("_key") == F.col("key"), "left").drop("_key", "key")
 
 
 def lookup_profile_email(valid: DataFrame, profiles: DataFrame) -> DataFrame:
