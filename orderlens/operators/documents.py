@@ -128,14 +128,19 @@ def late_landings(valid: DataFrame) -> DataFrame:
     """Valid landings fetched after a newer version of the same order had been fetched.
 
     ``newer_version_ts`` is the greatest version fetched strictly before the
-    landing. A running maximum over the order's landings in fetch order; ties
-    on ``fetched_at`` are excluded by a range frame that ends just before the
-    current fetch time.
+    landing. Only the first fetch of each distinct version is put in order, so
+    an order landed over and over brings few rows to the window. Each landing
+    then meets the one period, between two such fetches, that it falls in.
     """
     v = valid.filter(F.col("version_ts").isNotNull()).select(
         "landing_id", "order_id", "version_ts", "fetched_at").dropDuplicates(["landing_id"])
-    micros = F.unix_micros(F.col("fetched_at").cast("timestamp"))
-    w = Window.partitionBy("order_id").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    prior = v.withColumn("newer_version_ts", F.max("version_ts").over(w))
-    return prior.filter(F.col("newer_version_ts") > F.col("version_ts")).select(
-        "landing_id", "order_id", "version_ts", "newer_version_ts")
+    fetches = (v.groupBy("order_id", "version_ts").agg(F.min("fetched_at").alias("since"))
+               .groupBy("order_id", "since").agg(F.max("version_ts").alias("version_ts"), F.min("version_ts").alias("oldest")))
+    in_time = Window.partitionBy("order_id").orderBy("since")
+    newest = fetches.select(
+        "order_id", "since", F.max("version_ts").over(in_time).alias("newer_version_ts"),
+        F.lead("since").over(in_time).alias("until"), F.min("oldest").over(Window.partitionBy("order_id")).alias("oldest"))
+    periods = newest.filter(F.col("newer_version_ts") > F.col("oldest")).drop("oldest")
+    within = (F.col("fetched_at") > F.col("since")) & (F.col("until").isNull() | (F.col("fetched_at") <= F.col("until")))
+    return (v.join(periods, "order_id").filter(within & (F.col("newer_version_ts") > F.col("version_ts")))
+            .select("landing_id", "order_id", "version_ts", "newer_version_ts"))
