@@ -68,14 +68,19 @@ def date_predicate(scope: Scope, ts: str = "creation_ts") -> Column:
     return pushed & exact
 
 
+def prune_months(df: DataFrame, scope: Scope) -> DataFrame:
+    """Leave out whole months outside the scope where ``df`` is stored by its order's month."""
+    if "created_month" not in df.columns:
+        return df
+    lo, hi = scope.utc_superset()
+    return df.filter(F.col("created_month").between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
+
+
 def filter_order_scope(orders: DataFrame, scope: Scope, with_dates: bool = True) -> DataFrame:
     """Scoped orders with their ``local_date``; ``with_dates=False`` keeps all history."""
     df = channel_filter(orders, scope)
     if with_dates:
-        if "created_month" in df.columns:
-            lo, hi = scope.utc_superset()
-            df = df.filter(F.col("created_month").between(lo.strftime("%Y-%m"), hi.strftime("%Y-%m")))
-        df = df.filter(date_predicate(scope))
+        df = prune_months(df, scope).filter(date_predicate(scope))
     return df.withColumn("local_date", local_date("creation_ts", scope.tz))
 
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType
 
 from orderlens.operators.scope import REPORT_SCOPE, Scope
 from orderlens.plans import metrics as m
@@ -69,17 +69,24 @@ def dashboard_metrics(t: dict[str, DataFrame], scope: Scope) -> dict[str, DataFr
 
 
 def tidy(metric: str, df: DataFrame) -> DataFrame:
-    """One row per (group, measure): numeric columns are measures, the rest describe the group."""
-    measures = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    """One row per (position, measure): whole-number columns are measures, the rest describe the group.
+
+    ``position`` numbers the metric's rows in their order. It also tells apart groups that read
+    alike, such as a missing campaign and one named "(none)". A metric has few rows (days, months
+    or a top list), so numbering them in one task is cheap.
+    """
+    measures = [f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)]
     keys = [c for c in df.columns if c not in measures]
     group = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in keys])) if keys else F.lit("{}")
-    cast = df.select(group.alias("group"), *[F.col(c).cast("double").alias(c) for c in measures])
-    long = cast.unpivot(["group"], measures, "measure", "value")
-    return long.select(F.lit(metric).alias("metric"), "group", "measure", "value")
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    position = F.row_number().over(Window.orderBy("_place"))
+    cast = placed.select(position.alias("position"), group.alias("group"), *[F.col(c).cast("bigint").alias(c) for c in measures])
+    long = cast.unpivot(["position", "group"], measures, "measure", "value")
+    return long.select(F.lit(metric).alias("metric"), "position", "group", "measure", "value")
 
 
 def dashboard_snapshot(spark: SparkSession, root: str, scope: Scope = REPORT_SCOPE) -> DataFrame:
-    """All dashboard metrics of ``scope`` as one tidy table (metric, group, measure, value)."""
+    """All dashboard metrics of ``scope`` as one tidy table (metric, position, group, measure, value)."""
     inputs = shared_inputs(spark, root, scope, new_run_dir(spark, "dashboard"))
     parts = [tidy(name, df) for name, df in dashboard_metrics(inputs, scope).items()]
     return reduce(DataFrame.unionByName, parts)

@@ -13,12 +13,15 @@ marketplace account) or the no-customer group can hold a large share of rows:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from calendar import monthrange
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.numbers import ratio_half_up, ratio_truncated
 from orderlens.functions.times import iso_date_text, local_date, month_start, week_start
-from orderlens.operators.scope import Scope, filter_order_scope, month_spine
+from orderlens.operators.scope import Scope, filter_order_scope, month_spine, prune_months
 
 DIRECT_TRAFFIC = "Direto"
 NO_UTM_LABEL = "(none)"
@@ -109,23 +112,22 @@ def order_series(orders: DataFrame, scope: Scope, grain: str = "day",
 
 
 def period_over_period(orders: DataFrame, scope: Scope) -> DataFrame:
-    """Monthly orders and revenue beside the previous month and the same month a year before."""
-    history = filter_order_scope(orders, scope, with_dates=False).filter(F.col("creation_ts").isNotNull())
-    monthly = history.groupBy(month_start(F.col("local_date")).alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"), _sum0("total_value").alias("revenue"))
-    spine = month_spine(orders.sparkSession, scope)
-    cur = monthly.alias("cur")
-    prev = monthly.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev_month_revenue"))
-    year = monthly.select(F.add_months("month", 12).alias("month"), F.col("revenue").alias("prev_year_revenue"))
-    out = (F.broadcast(spine).join(cur, "month", "left")
-           .join(prev, "month", "left").join(year, "month", "left"))
-    return out.select(
-        "month",
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue"),
-        F.coalesce("prev_month_revenue", F.lit(0)).cast("bigint").alias("prev_month_revenue"),
-        F.coalesce("prev_year_revenue", F.lit(0)).cast("bigint").alias("prev_year_revenue"),
-    ).orderBy("month")
+    """Monthly orders and revenue beside the previous month and the same month a year before.
+
+    One scan of the reported months and the year before them. Each month's totals then go to
+    every month that shows them.
+    """
+    first = scope.start.replace(day=1)
+    last = scope.end.replace(day=monthrange(scope.end.year, scope.end.month)[1])
+    span = replace(scope, start=first.replace(year=first.year - 1), end=last)
+    monthly = filter_order_scope(orders, span).groupBy(month_start(F.col("local_date")).alias("own")).agg(
+        F.count(F.lit(1)).alias("n"), _sum0("total_value").alias("value"))
+    shown = monthly.withColumn("after", F.explode(F.array(F.lit(0), F.lit(1), F.lit(12)))).groupBy(
+        F.add_months("own", F.col("after")).alias("month")).agg(
+        F.sum(F.when(F.col("after") == 0, F.col("n"))).alias("orders"),
+        *[F.sum(F.when(F.col("after") == months, F.col("value"))).alias(name)
+          for months, name in ((0, "revenue"), (1, "prev_month_revenue"), (12, "prev_year_revenue"))])
+    return _per_month(orders.sparkSession, scope, shown, "orders", "revenue", "prev_month_revenue", "prev_year_revenue")
 
 
 # ---- customers --------------------------------------------------------------------
@@ -194,56 +196,54 @@ def customer_lifetime_value(orders: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def _per_month(spark: SparkSession, scope: Scope, monthly: DataFrame, *counts: str) -> DataFrame:
+    """The counts of each month of the scope, 0 where there are none."""
+    out = F.broadcast(month_spine(spark, scope)).join(monthly, "month", "left")
+    return out.select("month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]).orderBy("month")
+
+
 def _active_months(orders: DataFrame, scope: Scope) -> DataFrame:
-    """Distinct (customer_id, month) of scoped orders: at most one row per customer and month."""
-    return (_customer_orders(orders, scope)
-            .select("customer_id", month_start(F.col("local_date")).alias("month"))
-            .distinct())
+    """Each customer's distinct ``months`` with scoped orders.
+
+    The months are gathered before the shuffle, so a customer with a large share of all orders
+    sends a few short lists.
+    """
+    return _customer_orders(orders, scope).groupBy("customer_id").agg(
+        F.collect_set(month_start(F.col("local_date"))).alias("months"))
 
 
 def monthly_retention(orders: DataFrame, scope: Scope) -> DataFrame:
-    active = _active_months(orders, scope)
-    prev_active = active.select("customer_id", F.add_months("month", 1).alias("month"), F.lit(True).alias("was_active"))
-    flagged = active.join(prev_active, ["customer_id", "month"], "left")
-    per_month = flagged.groupBy("month").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("was_active").isNotNull()).alias("retained_customers"))
-    spine = month_spine(orders.sparkSession, scope)
-    prev = per_month.select(F.add_months("month", 1).alias("month"), F.col("customers").alias("previous_customers"))
-    out = F.broadcast(spine).join(per_month, "month", "left").join(prev, "month", "left")
-    return out.select(
-        "month",
-        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        F.coalesce("previous_customers", F.lit(0)).cast("bigint").alias("previous_customers"),
-        F.coalesce("retained_customers", F.lit(0)).cast("bigint").alias("retained_customers"),
-    ).orderBy("month")
+    months = F.col("months")
+    following = F.transform(months, lambda m: F.add_months(m, 1))
+    seen = _active_months(orders, scope).select("months", F.explode(F.array_union(months, following)).alias("month"))
+    now = F.array_contains(months, F.col("month"))
+    before = F.array_contains(months, F.add_months("month", -1))
+    per_month = seen.groupBy("month").agg(
+        F.count_if(now).alias("customers"), F.count_if(before).alias("previous_customers"),
+        F.count_if(now & before).alias("retained_customers"))
+    return _per_month(orders.sparkSession, scope, per_month, "customers", "previous_customers", "retained_customers")
 
 
 def cohort_matrix(orders: DataFrame, scope: Scope) -> DataFrame:
     """Sparse (cohort_month, order_month, customers); the cohort is the first month inside the window."""
-    active = _active_months(orders, scope)
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    pairs = active.join(cohorts, "customer_id")
-    return (pairs.groupBy("cohort_month", F.col("month").alias("order_month"))
+    pairs = _active_months(orders, scope).select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("order_month"))
+    return (pairs.groupBy("cohort_month", "order_month")
             .agg(F.count(F.lit(1)).alias("customers"))
             .orderBy("cohort_month", "order_month"))
 
 
 def new_vs_returning(orders: DataFrame, scope: Scope) -> DataFrame:
+    """Customers per month by whether their first order ever was in that month or before it."""
     history = _customer_orders(orders, scope, with_dates=False).filter(F.col("creation_ts").isNotNull())
-    first = history.groupBy("customer_id").agg(F.min(month_start(F.col("local_date"))).alias("first_month"))
-    active = _active_months(orders, scope)
-    flagged = active.join(first, "customer_id")
-    per_month = flagged.groupBy("month").agg(
+    month = month_start(F.col("local_date"))
+    per_customer = history.groupBy("customer_id").agg(
+        F.min(month).alias("first_month"),
+        F.collect_set(F.when(F.col("local_date").between(F.lit(scope.start), F.lit(scope.end)), month)).alias("months"))
+    per_month = per_customer.select("first_month", F.explode("months").alias("month")).groupBy("month").agg(
         F.count_if(F.col("first_month") == F.col("month")).alias("new_customers"),
         F.count_if(F.col("first_month") < F.col("month")).alias("returning_customers"))
-    spine = month_spine(orders.sparkSession, scope)
-    out = F.broadcast(spine).join(per_month, "month", "left")
-    return out.select(
-        "month",
-        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers"),
-    ).orderBy("month")
+    return _per_month(orders.sparkSession, scope, per_month, "new_customers", "returning_customers")
 
 
 def approx_monthly_customers(orders: DataFrame, scope: Scope, rsd: float = 0.01) -> DataFrame:
@@ -272,7 +272,7 @@ def utm_performance(orders: DataFrame, scope: Scope, limit: int | None = 200) ->
 def _order_benefit_pairs(orders: DataFrame, benefits: DataFrame, scope: Scope) -> DataFrame:
     """Each scoped order with each of its benefits, or once with none."""
     scoped = filter_order_scope(orders, scope).select("order_id", "total_value")
-    b = benefits.select("order_id", "coupon_code", "name", "type", F.col("value").alias("benefit_value"))
+    b = prune_months(benefits, scope).select("order_id", "coupon_code", "name", "type", F.col("value").alias("benefit_value"))
     return scoped.join(b, "order_id", "left")
 
 
@@ -317,7 +317,7 @@ def promotion_performance(orders: DataFrame, benefits: DataFrame, scope: Scope,
 def _scoped_children(child: DataFrame, orders: DataFrame, scope: Scope, *order_cols: str) -> DataFrame:
     scoped = filter_order_scope(orders, scope).select("order_id", *order_cols)
     how = "inner" if order_cols else "left_semi"
-    return child.join(scoped, "order_id", how)
+    return prune_months(child, scope).join(scoped, "order_id", how)
 
 
 def shipping_performance(orders: DataFrame, shipments: DataFrame, scope: Scope, limit: int | None = 20) -> DataFrame:
