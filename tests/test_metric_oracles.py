@@ -1,8 +1,10 @@
 """Each metric job against its SQL statement, run independently in DuckDB."""
 
+import json
+
 import pytest
 
-from orderlens.plans import reference_sql
+from orderlens.plans import dashboard, insights, reference_sql
 from orderlens.plans import reports as r
 from tests.conftest import data_dir
 from tests.oracle import run_sql, same_rows
@@ -39,6 +41,11 @@ EXACT = [
     (r.top_products_by_revenue_report, "top_products_by_revenue", True),
     (r.top_products_by_quantity_report, "top_products_by_quantity", True),
     (r.product_discount_summary_report, "product_discount_summary", False),
+    (insights.quarantine_summary, "quarantine_summary", False),
+    (insights.customer_rfm_scores, "customer_rfm_scores", False),
+    (insights.acquisition_source_value, "acquisition_source_value", False),
+    (insights.order_status_history, "order_status_history", False),
+    (insights.product_affinity, "product_affinity", False),
 ]
 
 
@@ -69,3 +76,27 @@ def test_order_value_quantiles_within_two_percent(spark, sf):
     (exact,) = run_sql(reference_sql("order_value_quantiles"), folder)
     for a, e in zip(actual, exact):
         assert abs(a - e) <= 0.02 * abs(e)
+
+
+def test_dashboard_holds_every_metric_in_order(spark):
+    """Each metric's rows, put together again from the tidy table, equal the metric's own job."""
+    folder = data_dir("odd")
+    found = {}
+    for row in dashboard.dashboard_snapshot(spark, folder).collect():
+        rows = found.setdefault(row["metric"], {})
+        measures = rows.setdefault(row["position"], {"group": json.loads(row["group"])})
+        assert row["measure"] not in measures
+        measures[row["measure"]] = row["value"]
+    jobs = {name.removesuffix("_summary") if name.startswith("period") else name: (job, ordered) for job, name, ordered in EXACT}
+    assert len(found) == 19
+    for metric, rows in found.items():
+        job, ordered = jobs[metric]
+        expected = []
+        for row in job(spark, folder).collect():
+            whole = {k: v for k, v in row.asDict().items() if isinstance(v, int) and not isinstance(v, bool)}
+            names = {k: str(v) for k, v in row.asDict().items() if k not in whole and v is not None}
+            expected.append({"group": names, **whole})
+        actual = [rows[i] for i in sorted(rows)]
+        if not ordered:
+            actual, expected = sorted(actual, key=str), sorted(expected, key=str)
+        assert actual == expected, metric
