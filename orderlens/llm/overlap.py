@@ -280,8 +280,11 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     # Similar sets have similar sizes: a document without a partner of its size leaves the block.
     by_size = Window.partitionBy("block").orderBy("n")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
-    shared = rare.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)).where(
-        "near").select("block", "id")
+    shared = rare.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)).where("near")
+    # Near copies have most of their rare shingles in common: blocks with the same documents become one.
+    block = Window.partitionBy("block")
+    content = F.xxhash64(*[f("id").over(block) for f in (F.count, F.min, F.max)], F.bit_xor(F.xxhash64("id")).over(block))
+    shared = shared.select(content.alias("block"), "id").distinct()
     members = stored(shared, "members")
 
     coarse = points.select("id", "n", F.col("coarse").alias("counts"), F.col("id").alias("label"))
@@ -299,7 +302,6 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     labels = connected_components(links)
     # Only documents that had a possible partner can have another one.
     apart = fine.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("label"))
-    block = Window.partitionBy("block")
     mixed = members.join(apart, "id").withColumn("one", F.min("label").over(block) == F.max("label").over(block)).where("not one").drop("one")
     mixed = mixed.join(fine.withColumnRenamed("fine", "counts"), "id")
     rest = candidate_pairs(mixed, percent, every=True).join(start, ["a", "b"], "left_anti")
