@@ -281,10 +281,10 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     by_size = Window.partitionBy("block").orderBy("n")
     smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
     shared = rare.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)).where("near")
-    # Near copies have most of their rare shingles in common: blocks with the same documents become one.
+    # Near copies have most of their rare shingles in common. Blocks that begin with the same document
+    # become one, so a document comes once per such first partner, not once per shingle.
     block = Window.partitionBy("block")
-    content = F.xxhash64(*[f("id").over(block) for f in (F.count, F.min, F.max)], F.bit_xor(F.xxhash64("id")).over(block))
-    shared = shared.select(content.alias("block"), "id").distinct()
+    shared = shared.select(F.min("id").over(block).alias("block"), "id").distinct()
     members = stored(shared, "members")
 
     coarse = points.select("id", "n", F.col("coarse").alias("counts"), F.col("id").alias("label"))
