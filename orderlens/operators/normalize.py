@@ -270,23 +270,35 @@ def _occurrence_order(pos_col: str | None = "item_pos") -> Column:
     return F.struct(*parts, *([pos_col] if pos_col else []))
 
 
-def products(valid: DataFrame) -> DataFrame:
-    """One product per non-empty productId; the latest occurrence wins, NULLs included.
+def product_versions(valid: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The latest ``attrs`` of each non-empty productId and the version ``v`` they come from.
 
-    ``max_by`` is a hash aggregate with partial aggregation, so a product on
-    millions of items sends one row per map task to the shuffle.
+    ``earlier`` holds such rows of landings seen before. Partial aggregation makes a product on
+    millions of items send one row per map task to the shuffle.
     """
     occ = _item_occurrences(valid).select(
         _text(F.col("it.productId")).alias("product_id"), _occurrence_order().alias("v"),
         F.struct(_text(F.col("it.name")).alias("name"), _text(F.col("it.brandName")).alias("brand")).alias("attrs"),
     ).filter(F.col("product_id").isNotNull())
-    return occ.groupBy("product_id").agg(
-        F.max_by("attrs", "v").alias("a"), F.max("v").alias("v")
-    ).select("product_id", "a.name", "a.brand", F.col("v.version_ts").alias("source_change_ts"))
+    if earlier is not None:
+        occ = occ.unionByName(earlier)
+    return occ.groupBy("product_id").agg(F.max_by("attrs", "v").alias("attrs"), F.max("v").alias("v"))
 
 
-def skus(valid: DataFrame) -> DataFrame:
-    """One SKU per non-empty skuId; the latest occurrence wins, but the product link is sticky."""
+def product_rows(versions: DataFrame) -> DataFrame:
+    return versions.select("product_id", "attrs.name", "attrs.brand", F.col("v.version_ts").alias("source_change_ts"))
+
+
+def products(valid: DataFrame) -> DataFrame:
+    """One product per non-empty productId; the latest occurrence wins, NULLs included."""
+    return product_rows(product_versions(valid))
+
+
+def sku_versions(valid: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The latest ``attrs`` of each non-empty skuId and its latest product link, each with its version.
+
+    ``earlier`` holds such rows of landings seen before.
+    """
     it = F.col("it")
     occ = _item_occurrences(valid).select(
         _text(it["skuId"]).alias("sku_id"), _occurrence_order().alias("v"),
@@ -297,10 +309,19 @@ def skus(valid: DataFrame) -> DataFrame:
         ).alias("attrs"),
         _text(it["productId"]).alias("product_id"),
     ).filter(F.col("sku_id").isNotNull())
-    linked_version = F.when(F.col("product_id").isNotNull(), F.col("v"))
+    occ = occ.withColumn("linked_v", F.when(F.col("product_id").isNotNull(), F.col("v")))
+    if earlier is not None:
+        occ = occ.unionByName(earlier)
     return occ.groupBy("sku_id").agg(
-        F.max_by("attrs", "v").alias("a"),
-        F.max_by("product_id", linked_version).alias("product_id"),
-        F.max("v").alias("v"),
-    ).select("sku_id", "product_id", "a.name", "a.ref_id", "a.ean",
-             F.col("v.version_ts").alias("source_change_ts"))
+        F.max_by("attrs", "v").alias("attrs"), F.max("v").alias("v"),
+        F.max_by("product_id", "linked_v").alias("product_id"), F.max("linked_v").alias("linked_v"))
+
+
+def sku_rows(versions: DataFrame) -> DataFrame:
+    return versions.select("sku_id", "product_id", "attrs.name", "attrs.ref_id", "attrs.ean",
+                           F.col("v.version_ts").alias("source_change_ts"))
+
+
+def skus(valid: DataFrame) -> DataFrame:
+    """One SKU per non-empty skuId; the latest occurrence wins, but the product link is sticky."""
+    return sku_rows(sku_versions(valid))

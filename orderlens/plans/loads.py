@@ -86,6 +86,43 @@ def choose_versions(valid: DataFrame, stored_orders: DataFrame, force: bool = Fa
     return joined.select(*cols, wins.alias("wins"))
 
 
+@dataclass
+class Series:
+    """Loads that together give the tables that one load of all their landings would give.
+
+    ``before`` holds the tables before the first of them. The others hold what the loads so far took
+    from their landings: each loaded order's version and buyer, and the latest values of each
+    product and SKU. Customers and the catalog are always merged from these into ``before``, so
+    neither the order of the loads nor a superseded document leaves a trace.
+    """
+
+    before: OrderTables
+    orders: DataFrame | None = None
+    products: DataFrame | None = None
+    skus: DataFrame | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, before: OrderTables, run_dir: str | None) -> "Series":
+        """As the load in ``run_dir`` left it; None starts a new one."""
+        if run_dir is None:
+            return cls(before)
+        return cls(before, *(spark.read.parquet(f"{run_dir}/series/{name}") for name in ("orders", "products", "skus")))
+
+    def extended(self, valid: DataFrame, chosen: DataFrame) -> "Series":
+        """With the landings of one more load."""
+        taken = chosen.filter(F.col("wins")).select(
+            "order_id", version_key().alias("version"), "version_ts", "fetched_at", "landing_id", "customer_id",
+            "is_corporate", F.struct(F.col("doc.clientProfileData").alias("clientProfileData")).alias("doc"))
+        if self.orders is not None:
+            taken = self.orders.join(taken.select("order_id"), "order_id", "left_anti").unionByName(taken)
+        return Series(self.before, taken, nz.product_versions(valid, self.products), nz.sku_versions(valid, self.skus))
+
+    def written(self, spark: SparkSession, run_dir: str) -> "Series":
+        for name in ("orders", "products", "skus"):
+            getattr(self, name).write.mode("errorifexists").parquet(f"{run_dir}/series/{name}")
+        return Series.read(spark, self.before, run_dir)
+
+
 @dataclass
 class LoadResult:
     root: str
@@ -94,21 +131,27 @@ class LoadResult:
     clashes: DataFrame
 
 
-def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, stored: OrderTables,
+def build_tables(spark: SparkSession, chosen: DataFrame, stored: OrderTables, series: Series,
                  profiles: DataFrame | None, loaded_at: datetime,
                  run_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """The nine new tables (lazy) and the customers whose email was withheld.
 
     ``chosen`` carries each order's chosen document, ``wins`` and its
     resolved ``customer_id`` (see ``choose_versions``, ``resolve_buyers``).
+    ``series`` includes this load.
     """
+    before = series.before
     reloaded_docs = chosen.filter(F.col("wins"))
     reloaded = reloaded_docs.select("order_id")
-    buyers = reloaded_docs
-
-    batch_orders = nz.order_rows(buyers, "customer_id")
+    batch_orders = nz.order_rows(reloaded_docs, "customer_id")
+    sticky = ("customer_id",)
+    if stored is not before:  # a missing link keeps the one from before the series, not a superseded one
+        links = before.shop_orders.select("order_id", F.col("customer_id").alias("_link"))
+        batch_orders = batch_orders.join(links, "order_id", "left").withColumn(
+            "customer_id", F.coalesce("customer_id", "_link")).drop("_link")
+        sticky = ()
     shop_orders = mt.upsert(stored.shop_orders, batch_orders, "order_id", "shop_orders", loaded_at,
-                            batch_wins=F.lit(True), sticky=("customer_id",)).drop("from_batch")
+                            batch_wins=F.lit(True), sticky=sticky).drop("from_batch")
     # Losing versions were filtered out above, so every batch row here wins.
 
     fresh = {
@@ -129,14 +172,15 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
         "created_at", F.lit(loaded_at).cast("timestamp_ntz"))
     addresses = mt.replace_children(stored.addresses, new_addresses, reloaded)
 
-    merged_customers = mt.merge_customers(stored.shoppers, cu.customer_batch(buyers, profiles), loaded_at)
+    merged_customers = mt.merge_customers(before.shoppers, cu.customer_batch(series.orders, profiles), loaded_at)
     # Written once: the email check reads the merged rows more than once.
     merged_customers = stage(spark, merged_customers, f"{run_dir}/merged_customers")
     touched = merged_customers.filter(F.col("from_batch")).select("email")
-    shoppers, clashes = cu.unique_emails(merged_customers.drop("from_batch"), stored.shoppers, touched)
+    shoppers, clashes = cu.unique_emails(merged_customers.drop("from_batch"), before.shoppers, touched)
 
-    catalog_products = mt.merge_products(stored.catalog_products, nz.products(valid), loaded_at).drop("from_batch")
-    catalog_skus = mt.merge_skus(stored.catalog_skus, nz.skus(valid), loaded_at).drop("from_batch")
+    catalog_products = mt.merge_products(
+        before.catalog_products, nz.product_rows(series.products), loaded_at).drop("from_batch")
+    catalog_skus = mt.merge_skus(before.catalog_skus, nz.sku_rows(series.skus), loaded_at).drop("from_batch")
 
     tables = {"shop_orders": shop_orders, **children, "shoppers": shoppers, "addresses": addresses,
               "catalog_products": catalog_products, "catalog_skus": catalog_skus}
@@ -149,18 +193,22 @@ def build_tables(spark: SparkSession, valid: DataFrame, chosen: DataFrame, store
 
 def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables, profiles: DataFrame | None,
                   run_dir: str, loaded_at: datetime, only: DataFrame | None = None,
-                  force: bool = False, known: DataFrame | None = None) -> LoadResult:
+                  force: bool = False, series: Series | None = None) -> LoadResult:
     """Load parsed landings into new tables under ``run_dir/tables``.
 
     ``only`` (a frame of ``order_id``) restricts the load to those orders;
-    ``known`` is passed to ``choose_versions``.
+    ``series`` makes it continue earlier loads and leaves its own part in ``run_dir/series``.
     """
     valid = docs.valid_landings(landings)
     if only is not None:
         valid = valid.join(only.select("order_id").distinct(), "order_id", "left_semi")
-    versions = choose_versions(valid, stored.shop_orders, force, known)
-    chosen = stage(spark, cu.resolve_buyers(versions, stored.shoppers), f"{run_dir}/chosen")
-    tables, clashes = build_tables(spark, valid, chosen, stored, profiles, loaded_at, run_dir)
+    so_far = series or Series(stored)
+    versions = choose_versions(valid, stored.shop_orders, force, so_far.orders)
+    chosen = stage(spark, cu.resolve_buyers(versions, so_far.before.shoppers), f"{run_dir}/chosen")
+    extended = so_far.extended(valid, chosen)
+    if series is not None:
+        extended = extended.written(spark, run_dir)
+    tables, clashes = build_tables(spark, chosen, stored, extended, profiles, loaded_at, run_dir)
     root = f"{run_dir}/tables"
     write_tables(spark, tables, root)
     clashes.write.mode("errorifexists").parquet(f"{run_dir}/email_clashes")

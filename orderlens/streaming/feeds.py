@@ -91,32 +91,24 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # --- The load as a stream -------------------------------------------------------------
 
-_KNOWN_SCHEMA = ("order_id STRING, version STRUCT<has_version: BOOLEAN, version_ts: TIMESTAMP_NTZ, "
-                 "fetched_at: TIMESTAMP_NTZ, landing_id: BIGINT>")
-
-
 def order_feed_loader(spark: SparkSession, initial_root: str, out_root: str,
                       profiles: DataFrame | None, loaded_at: datetime) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` handler loading each micro-batch of landings into a new table version.
 
-    Besides the nine tables, each version keeps ``known_versions``: the full
-    version key of every landing the stream loaded, so a later batch only
-    replaces an order with a strictly newer landing, exactly as one batch
-    load of the whole feed would choose.
+    The batches form one series of loads: whatever their sizes and order, the last version equals
+    one batch load of the whole feed into the tables of ``initial_root``, which must not change
+    while the stream lives.
     """
     log = BatchLog(spark, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = log.latest_before(batch_id)
-        stored = OrderTables.read(spark, f"{previous}/tables" if previous else initial_root)
-        known = read_or_empty(spark, f"{previous}/known_versions", _KNOWN_SCHEMA) if previous else None
+        before = OrderTables.read(spark, initial_root)
+        stored = OrderTables.read(spark, f"{previous}/tables") if previous else before
         folder = log.new_folder(batch_id)
         landings = loads.prepare_landings(spark, batch, folder)
-        result = loads.load_landings(spark, landings, stored, profiles, folder, loaded_at, known=known)
-        loaded = result.chosen.filter(F.col("wins")).select("order_id", loads.version_key().alias("version"))
-        carried = known.join(loaded.select("order_id"), "order_id", "left_anti") if known is not None else None
-        versions = loaded if carried is None else carried.unionByName(loaded)
-        versions.write.parquet(f"{folder}/known_versions")
+        loads.load_landings(spark, landings, stored, profiles, folder, loaded_at,
+                            series=loads.Series.read(spark, before, previous))
         log.publish(batch_id, folder)
 
     return handle

@@ -12,6 +12,7 @@ from orderlens.sources.schemas import STORED_TABLES
 from orderlens.sources.tables import OrderTables, read_table
 from orderlens.streaming import feeds
 from tests.conftest import data_dir
+from tests.oracle import sort_key
 
 NOW = datetime(2027, 1, 1)
 
@@ -25,8 +26,7 @@ def run_load(spark, root, stored_root, run_dir):
 
 def table_rows(spark, root, name):
     df = OrderTables.read(spark, root).as_dict()[name]
-    return sorted(tuple(r) for r in df.drop("created_month").collect()) if "created_month" in df.columns else \
-        sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.drop("created_month").collect()), key=sort_key)
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,8 @@ def test_restarted_stream_equals_one_batch_load(spark, first_load):
     feed = read_table(spark, root, "order_feed")
     landing = tempfile.mkdtemp(prefix="landing-")
     # Split the feed into files by landing_id so the stream sees several micro-batches.
-    ranges = [(0, 200), (200, 400), (400, 10**12)]
+    # Later landings come first, so that older documents meet newer ones already stored.
+    ranges = [(400, 10**12), (200, 400), (0, 200)]
     for i, (lo, hi) in enumerate(ranges):
         part = feed.filter((F.col("landing_id") >= lo) & (F.col("landing_id") < hi))
         part.coalesce(1).write.parquet(f"{landing}/tmp-{i}")
@@ -87,11 +88,7 @@ def test_restarted_stream_equals_one_batch_load(spark, first_load):
     feeds.stream_order_feed(spark, stream(), root, f"{out}/versions", f"{out}/checkpoint", profiles, NOW)
     publish(2)
     last = feeds.stream_order_feed(spark, stream(), root, f"{out}/versions", f"{out}/checkpoint", profiles, NOW)
-    streamed = OrderTables.read(spark, f"{last}/tables").shop_orders
-    batch = OrderTables.read(spark, tables).shop_orders
-    # Customer links may differ: an email-only buyer attaches to whichever customer holds the
-    # email when its batch runs, so that depends on batch boundaries by design.
-    cols = ["order_id", "status", "last_change_ts", "total_value", "creation_ts"]
-    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+    for name in STORED_TABLES:
+        assert table_rows(spark, f"{last}/tables", name) == table_rows(spark, tables, name), name
     log = feeds.BatchLog(spark, f"{out}/versions").entries().count()
     assert log == 3
