@@ -22,7 +22,7 @@ from orderlens.operators import documents as docs
 from orderlens.operators import maintain as mt
 from orderlens.operators import normalize as nz
 from orderlens.operators import quality as qa
-from orderlens.plans import loads
+from orderlens.plans import loads, runs
 from orderlens.session import new_run_dir
 from orderlens.sources import headers as hd
 from orderlens.sources.schemas import ORDER_CHILDREN
@@ -192,14 +192,18 @@ def ingest_order_documents(spark: SparkSession, root: str, now: datetime = AS_OF
 
     Returns one outcome per landed order id: loaded, stale or rejected.
     """
+    started = runs.utc_now()
     run = new_run_dir(spark, "ingest")
     landings = loads.prepare_landings(spark, _feed(spark, root), run)
     result = loads.load_landings(spark, landings, OrderTables.read(spark, root),
                                  read_table(spark, root, "profile_directory"), run, now)
-    return loads.stage(spark, loads.load_outcomes(landings, result.chosen), f"{run}/outcomes")
+    outcomes = loads.stage(spark, loads.load_outcomes(landings, result.chosen), f"{run}/outcomes")
+    runs.record_run(spark, run, "feed", started, outcomes)
+    return outcomes
 
 
 def _ingest_mode(spark: SparkSession, root: str, mode: str, now: datetime, days: int) -> DataFrame:
+    started = runs.utc_now()
     stored = OrderTables.read(spark, root)
     headers = hd.read_order_headers(read_table(spark, root, "header_pages"))
     window = hd.ingest_window(headers, stored.shop_orders, mode, now, days).select("order_id", "creation_ts")
@@ -219,7 +223,9 @@ def _ingest_mode(spark: SparkSession, root: str, mode: str, now: datetime, days:
     skip = F.col("_stored").isNotNull() if mode != hd.RECENT else F.lit(False)
     outcome = (F.when(skip, F.lit("skipped")).when(F.col("wins").isNull(), F.lit("missing"))
                .when(F.col("wins"), F.lit(loads.LOADED)).otherwise(F.lit(loads.STALE)))
-    return loads.stage(spark, joined.select("order_id", "creation_ts", outcome.alias("outcome")), f"{run}/outcomes")
+    outcomes = loads.stage(spark, joined.select("order_id", "creation_ts", outcome.alias("outcome")), f"{run}/outcomes")
+    runs.record_run(spark, run, mode, started, outcomes)
+    return outcomes
 
 
 def ingest_orders_recent(spark: SparkSession, root: str, now: datetime = AS_OF, days: int = 30) -> DataFrame:
@@ -239,12 +245,16 @@ def ingest_orders_backfill(spark: SparkSession, root: str, now: datetime = AS_OF
 
 def reprocess_stored_orders(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     """Reloads every stored order from its newest valid landing; reports the success rate."""
+    started = runs.utc_now()
     stored = OrderTables.read(spark, root)
     run = new_run_dir(spark, "reprocess")
     feed = _feed(spark, root).join(stored.shop_orders.select("order_id"), "order_id", "left_semi")
     landings = loads.prepare_landings(spark, feed, run)
     result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"), run, now,
                                  only=stored.shop_orders.select("order_id"), force=True)
+    tried = stored.shop_orders.select("order_id").join(result.chosen.select("order_id", "wins"), "order_id", "left")
+    runs.record_run(spark, run, "reprocess", started, tried.select(
+        "order_id", F.when(F.col("wins"), F.lit(loads.LOADED)).otherwise(F.lit("missing")).alias("outcome")))
     processed = result.chosen.select(F.count(F.lit(1)).alias("processed"))
     orders = stored.shop_orders.select(F.count(F.lit(1)).alias("orders"))
     report = orders.crossJoin(processed).select(
@@ -372,6 +382,7 @@ def process_order_queue(spark: SparkSession, root: str, now: datetime = AS_OF) -
     pending row exactly once (a failure leaves the pending state), so one
     set-based pass over all of them gives the same backlog.
     """
+    started = runs.utc_now()
     backlog = read_table(spark, root, "order_queue")
     stored = OrderTables.read(spark, root)
     run = new_run_dir(spark, "process-queue")
@@ -379,8 +390,11 @@ def process_order_queue(spark: SparkSession, root: str, now: datetime = AS_OF) -
     feed = _feed(spark, root).join(picked.select("order_id"), "order_id", "left_semi")
     landings = loads.prepare_landings(spark, feed, run)
     valid_ids = docs.valid_landings(landings).select("order_id").distinct()
-    loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"), run, now,
-                        only=valid_ids)
+    result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"), run, now,
+                                 only=valid_ids)
+    tried = picked.select("order_id").join(result.chosen.select("order_id", "wins"), "order_id", "left")
+    runs.record_run(spark, run, "queue", started, tried.select("order_id", F.when(F.col("wins"), F.lit(loads.LOADED)).when(
+        ~F.col("wins"), F.lit(loads.STALE)).otherwise(F.lit("missing")).alias("outcome")))
     _, updated = mt.settle(backlog, picked, valid_ids, now)
     after = loads.stage(spark, updated, f"{run}/order_queue")
     return after.select("order_id", "processing_status", "attempts", "last_error")

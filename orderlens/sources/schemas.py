@@ -124,6 +124,14 @@ created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ
 
 QUARANTINE_DDL = "landing_id BIGINT, order_id STRING, fetched_at TIMESTAMP_NTZ, reason STRING, body STRING"
 
+LOAD_RUNS_DDL = """
+run_id BIGINT, job_type STRING, status STRING, started_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ, last_error STRING
+"""
+
+LOAD_ATTEMPTS_DDL = """
+attempt_id BIGINT, run_id BIGINT, order_id STRING, settled_at TIMESTAMP_NTZ, outcome STRING, error STRING
+"""
+
 TABLE_DDL = {
     "shop_orders": SHOP_ORDERS_DDL,
     "order_lines": ORDER_LINES_DDL,
@@ -139,6 +147,8 @@ TABLE_DDL = {
     "header_pages": HEADER_PAGES_DDL,
     "profile_directory": PROFILE_DIRECTORY_DDL,
     "quarantine": QUARANTINE_DDL,
+    "load_runs": LOAD_RUNS_DDL,
+    "load_attempts": LOAD_ATTEMPTS_DDL,
 }
 
 # The child tables of an order; they live and die with it.
