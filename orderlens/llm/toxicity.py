@@ -52,9 +52,14 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> np.ndar
     others could only learn single documents by heart.
     """
     data, offsets = utf8(pa.array(texts, pa.string()))
-    begin, _, row, words, sentence = sentences(data, offsets)
-    pairs = np.unique(sentence * BUCKETS + words)  # a word counts once in a sentence
-    sentence, words = np.divmod(pairs, BUCKETS)
+    rows, pairs, found = [], [], 0
+    for low, high in chunks(offsets):
+        begin, _, row, words, sentence = sentences(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+        pairs.append(np.unique((sentence + found) * BUCKETS + words))  # a word counts once in a sentence
+        rows.append(row + low)
+        found += len(begin)
+    row = np.concatenate(rows)
+    sentence, words = np.divmod(np.concatenate(pairs), BUCKETS)
     doc, word = np.divmod(np.unique(row[sentence] * BUCKETS + words), BUCKETS)
     toxic, every = np.bincount(word, labels[doc] == 1, BUCKETS), np.bincount(word, minlength=BUCKETS)
     share = np.mean(labels == 1)
@@ -65,7 +70,7 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> np.ndar
     weights[-1] = -6.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, rounds + 1):
-        score = weights[-1] + np.bincount(sentence, weights[words], len(begin))
+        score = weights[-1] + np.bincount(sentence, weights[words], found)
         p = 1 / (1 + np.exp(-score))
         clean = np.exp(np.bincount(row, np.log1p(-np.minimum(p, 1 - 1e-9)), len(texts)))
         # Loss: -log(clean) for label 0, -log(1 - clean) for label 1; d log(clean) / d score = -p.
