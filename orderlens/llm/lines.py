@@ -2,9 +2,9 @@
 
 Each line's sites are counted with a HyperLogLog sketch per line hash, merged by aggregation.
 Lines whose estimate lies near the threshold are counted exactly. A boilerplate line stays in
-the document with the smallest id that has it and goes from all others. A document that would
-lose more than half of its characters is a copy of another, not a page with boilerplate around
-its text: it stays as it is, for near-duplicate removal to judge.
+the document with the smallest id that has it and goes from all others, whatever its share of
+the text. Only a document in which nothing else would be left stays as it is: it is a copy, for
+near-duplicate removal to judge.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from orderlens.session import new_run_dir
 MIN_SITES = 5
 MIN_WORDS = 3
 SKETCH_BITS = 10
-MAX_LOSS = 0.5
 
 
 def line_key(line: Column) -> Column:
@@ -62,7 +61,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     parts = F.split("text", "\n")
     kept = F.filter(parts, lambda x: ~(F.array_contains("_drop", line_key(x)) & x.rlike(several)))
     cleaned = listed.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept)).withColumn("_text", F.array_join("_kept", "\n"))
-    apply = F.length("_text") >= F.length("text") * (1 - MAX_LOSS)
+    apply = F.col("_text").rlike(r"\S")
     return cleaned.withColumns({
         "lines_removed": F.when(apply, F.size(parts) - F.size("_kept")).otherwise(0),
         "text": F.when(apply, F.col("_text")).otherwise(F.col("text")),

@@ -69,6 +69,13 @@ def test_boilerplate_goes_and_text_stays(spark):
     assert sum(r["text"].startswith("Only one site") for r in got if r["doc_id"] == 100) == 9
 
 
+def test_a_long_notice_goes_from_short_texts(spark):
+    notice = "\n".join(f"Section {i} of the notice that every site shows above its pages." for i in range(20))
+    rows = [(i, f"{notice}\nShort text {i}.", f"site{i}", None, None) for i in range(8)] + [(8, notice, "site8", None, None)]
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in lines.remove_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {0: (rows[0][1], 0), 8: (notice, 0)} | {i: (f"Short text {i}.", 20) for i in range(1, 8)}
+
+
 def test_site_threshold_is_exact(spark):
     rows = [(i, f"s{i % n}", n) for n in (4, 5, 6) for i in range(40)] + [(1, None, 4)]
     found = lines.boilerplate_lines(spark.createDataFrame(rows, "doc_id long, site string, line_hash long"), 5)
