@@ -3,7 +3,8 @@
 Only whole documents are labelled, but one sentence can make a document toxic. Each sentence
 gets a probability from the words in it; a noisy-or over the sentences is the document's
 probability, and training fits the word weights to the documents' labels through it. The same
-weights then point out the offending sentences.
+weights then point out the offending sentences. When scoring, a sentence without any word that
+has a weight adds nothing, so a clean text's score does not rise with its length.
 """
 
 from __future__ import annotations
@@ -110,8 +111,9 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 begin, end, row, words, sentence = sentences(data, offsets)
                 known = weights[words] != 0
                 first = np.unique(sentence[known] * BUCKETS + words[known])
+                telling = np.bincount(first // BUCKETS, minlength=len(begin)) > 0
                 score = weights[-1] + np.bincount(first // BUCKETS, weights[first % BUCKETS], len(begin))
-                p = 1 / (1 + np.exp(-score))
+                p = np.where(telling, 1 / (1 + np.exp(-score)), 0)
                 clean = np.bincount(row, np.log1p(-np.minimum(p, 1 - 1e-9)), high - low)
                 worst: list[list[str]] = [[] for _ in range(high - low)]
                 for i in np.flatnonzero(p >= OFFENDING):

@@ -150,6 +150,9 @@ def test_toxic_sentences_are_found(spark):
     assert all("zorg" in sentence for r in got for sentence in r["offending"])
     empty = toxicity.score_toxicity(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), weights)
     assert [r["score"] for r in empty.collect()] == [0, 0]
+    clean = "blue tree walks home slowly. " * 50000
+    long = toxicity.score_toxicity(spark.createDataFrame([(1, clean), (2, clean + "tree zorg.")], "doc_id long, text string"), weights)
+    assert [(r["score"] >= 0.7, r["offending"]) for r in long.orderBy("doc_id").collect()] == [(False, []), (True, ["tree zorg"])]
 
 
 PATTERNS = {
