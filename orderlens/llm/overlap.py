@@ -28,6 +28,8 @@ from orderlens.session import new_run_dir
 COARSE_GROUPS = 32
 TREE_GROUPS = 128
 MEMBERS = 8  # of a fine group, on average
+COARSE_COUNT = np.uint32
+FINE_COUNT = np.uint16  # enough for any text: the longest that fit a row have 2**16 fine groups of some 16,000 members
 MARKS = 1 << 20
 COUNTERS = 1 << 16
 LEAF = 32
@@ -87,7 +89,7 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
             place = (hashes >> np.uint64(48)).astype(np.int64)
             bits = np.clip(np.ceil(np.log2(np.maximum(n, 1) / MEMBERS)), np.log2(TREE_GROUPS), 16).astype(np.int64)
             starts = np.concatenate(([0], np.cumsum(1 << bits)))
-            fine = np.bincount(starts[row] + (place >> (16 - bits[row])), minlength=starts[-1]).astype(np.uint16)
+            fine = np.bincount(starts[row] + (place >> (16 - bits[row])), minlength=starts[-1]).astype(FINE_COUNT)
             coarse = np.bincount(row * COARSE_GROUPS + place * COARSE_GROUPS // (1 << 16), minlength=len(n) * COARSE_GROUPS)
             order = np.lexsort((hashes, frequencies.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)], row))
             needed = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
@@ -96,7 +98,7 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n": n.astype(np.int64), "key_a": key_a, "key_b": key_b,
                 "fine": pa.array([fine[i:j].tobytes() for i, j in zip(starts, starts[1:])], pa.binary()),
-                "coarse": pa.array([x.tobytes() for x in coarse.astype(np.uint16).reshape(-1, COARSE_GROUPS)], pa.binary()),
+                "coarse": pa.array([x.tobytes() for x in coarse.astype(COARSE_COUNT).reshape(-1, COARSE_GROUPS)], pa.binary()),
                 "rare": pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(needed))).astype(np.int32), hashes[rare].view(np.int64))})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, key_a long, key_b long, fine binary, coarse binary, rare array<long>")
@@ -140,9 +142,9 @@ class CountTree:
         return rows[enough(np.minimum(self.points[rows], point).sum(1), self.n[rows] + size, percent)]
 
 
-def fold(counts: bytes, groups: int) -> np.ndarray:
+def fold(counts: bytes, groups: int, kind: type[np.unsignedinteger] = FINE_COUNT) -> np.ndarray:
     """Counts of a document in fewer, wider groups."""
-    return np.frombuffer(counts, np.uint16).reshape(groups, -1).sum(1, dtype=np.int64)
+    return np.frombuffer(counts, kind).reshape(groups, -1).sum(1, dtype=np.int64)
 
 
 def enough(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -170,8 +172,8 @@ def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
 
     def pairs(table: pa.Table) -> np.ndarray:
         block, ids, n, labels = (table[c].to_numpy() for c in ("block", "id", "n", "label"))
-        groups = TREE_GROUPS if every else COARSE_GROUPS
-        points = np.array([fold(x, groups) for x in table["counts"].to_pylist()], np.int32).reshape(-1, groups)
+        groups, kind = (TREE_GROUPS, FINE_COUNT) if every else (COARSE_GROUPS, COARSE_COUNT)
+        points = np.array([fold(x, groups, kind) for x in table["counts"].to_pylist()], np.int32).reshape(-1, groups)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
         ends = np.append(starts[1:], len(block))
         first = np.repeat(starts, ends - starts)

@@ -63,6 +63,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r[0] for r in kept.collect()) == sorted({c for _, c in brute_force(rows, 5, 80).values()})
 
 
+def test_very_long_texts_link(spark):
+    """More than 65,535 shingles in each coarse group."""
+    docs = spark.range(1, 3).selectExpr("id as doc_id", "concat_ws(' ', cast(sequence(id, id + 2200000) as array<string>)) as text")
+    assert sorted(r["component_id"] for r in link_documents(docs).collect()) == [1, 1]
+
+
 def test_join_of_no_documents(spark):
     assert link_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
