@@ -7,9 +7,10 @@ the full sets.
 
 One tree over everything would compare too much, so trees are built per block. A block holds
 the documents that have one of their rarest shingles in common. Documents similar enough always
-share one of those, so no link is lost. Within a block, each document first meets its
-first possible partner only; links found that way join large groups of near copies. A second
-pass, with finer groups of shingles, looks for links between documents that are still apart.
+share one of those, so no link is lost. Within a block, a document first takes all its possible
+partners along, and those search no more; links found that way join large groups of near copies.
+A second pass, with finer groups of shingles, looks for links between documents that are still
+apart. Its trees keep each large group in boxes of its own, which the group's members skip.
 """
 
 from __future__ import annotations
@@ -105,16 +106,24 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 class CountTree:
-    """An R-tree over points of counts: boxes of up to LEAF points, packed by size and largest spread."""
+    """An R-tree over points of counts: boxes of up to LEAF points, packed by size and largest spread.
 
-    def __init__(self, points: np.ndarray, n: np.ndarray):
-        self.points, self.n = points, n
-        self.leaves = list(self._pack(np.arange(len(n))))
-        self.levels = [(np.array([points[x].max(0) for x in self.leaves]), np.array([n[x].min() for x in self.leaves]))]
+    Points of a label that more than LEAF points have are packed apart from the others.
+    """
+
+    def __init__(self, points: np.ndarray, n: np.ndarray, labels: np.ndarray):
+        self.points, self.n, self.labels = points, n, labels
+        _, label, count = np.unique(labels, return_inverse=True, return_counts=True)
+        group = np.where(count > LEAF, np.arange(len(count)), -1)[label]
+        order = np.argsort(group, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+        self.leaves = [leaf for part in parts for leaf in self._pack(part)]
+        self.levels = [tuple(np.array(x) for x in zip(*(
+            (points[x].max(0), n[x].min(), labels[x].min(), labels[x].max()) for x in self.leaves)))]
         while len(self.levels[-1][1]) > FAN:
-            top, least = self.levels[-1]
-            cuts = np.arange(0, len(least), FAN)
-            self.levels.append((np.maximum.reduceat(top, cuts), np.minimum.reduceat(least, cuts)))
+            cuts = np.arange(0, len(self.levels[-1][1]), FAN)
+            kinds = (np.maximum, np.minimum, np.minimum, np.maximum)
+            self.levels.append(tuple(kind.reduceat(x, cuts) for kind, x in zip(kinds, self.levels[-1])))
 
     def _pack(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         if len(rows) <= LEAF:
@@ -127,11 +136,12 @@ class CountTree:
         yield from self._pack(rows[half:])
 
     def partners(self, i: int, percent: int) -> np.ndarray:
-        """Points that may share enough with point ``i``: the smaller counts add up to the need."""
-        point, size = self.points[i], self.n[i]
+        """Points of other labels that may share enough with point ``i``: the smaller counts add up to the need."""
+        point, size, label = self.points[i], self.n[i], self.labels[i]
         nodes = np.arange(len(self.levels[-1][1]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            top, least = self.levels[depth]
+            top, least, low, high = self.levels[depth]
+            nodes = nodes[(low[nodes] != label) | (high[nodes] != label)]
             nodes = nodes[enough(np.minimum(top[nodes], point).sum(1), least[nodes] + size, percent)]
             if depth:
                 nodes = (nodes[:, None] * FAN + np.arange(FAN)).ravel()
@@ -139,6 +149,7 @@ class CountTree:
         if not len(nodes):
             return nodes
         rows = np.concatenate([self.leaves[x] for x in nodes])
+        rows = rows[self.labels[rows] != label]
         return rows[enough(np.minimum(self.points[rows], point).sum(1), self.n[rows] + size, percent)]
 
 
@@ -153,15 +164,28 @@ def enough(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def block_pairs(ids: np.ndarray, n: np.ndarray, points: np.ndarray, labels: np.ndarray, percent: int, every: bool) -> Iterator[np.ndarray]:
-    """Pairs of ids in one block that may be linked and have different labels; with ``every``
-    all of them, else the first partner of each document."""
-    tree = CountTree(points, n)
-    for i in range(1, len(ids)) if every else range(len(ids)):
-        found = tree.partners(i, percent)
-        found = found[(labels[found] != labels[i]) & ((found < i) if every else (found != i))]
-        if len(found):
-            found = found if every else found.min(keepdims=True)
+    """Pairs of ids in one block that may be linked and have different labels.
+
+    With ``every`` all of them. Else enough to give each document that has a partner one: a document
+    takes all its partners along, and those that have been taken don't search. Labels must then differ.
+    """
+    tree = CountTree(points, n, labels)
+    if every:  # one side of each pair is outside the largest group
+        _, label, count = np.unique(labels, return_inverse=True, return_counts=True)
+        largest = label == count.argmax()
+        for i in np.flatnonzero(~largest):
+            found = tree.partners(i, percent)
+            found = found[(found < i) | largest[found]]
             yield np.stack((np.repeat(ids[i], len(found)), ids[found]))
+        return
+    taken = np.zeros(len(ids), bool)
+    for i in range(len(ids)):
+        if not taken[i]:
+            found = tree.partners(i, percent)
+            if len(found):
+                found = np.append(found[~taken[found]], found.min())
+                taken[found] = True
+                yield np.stack((np.repeat(ids[i], len(found)), ids[found]))
 
 
 def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from orderlens.llm.fingerprints import BINS, add_fingerprints, fingerprint, likeness
-from orderlens.llm.overlap import drop_near_copies, link_documents
+from orderlens.llm.overlap import CountTree, block_pairs, drop_near_copies, link_documents
 from orderlens.llm.texts import utf8
 
 SCHEMA = "doc_id long, text string, n long, id string"  # the last two clash with names used inside
@@ -69,6 +69,41 @@ def test_very_long_texts_link(spark):
     assert sorted(r["component_id"] for r in link_documents(docs).collect()) == [1, 1]
 
 
+def test_work_on_near_copies_grows_with_their_number(monkeypatch):
+    """A block of two large groups of near copies and a few other documents."""
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 60, (2, 32))
+    group = np.concatenate(([2, 3, 4], rng.integers(0, 2, 3000)))
+    points = np.where(group[:, None] < 2, base[group % 2] + rng.integers(0, 2, (3003, 32)), rng.integers(0, 60, (3003, 32))).astype(np.int32)
+    n, ids = points.sum(1).astype(np.int64), np.arange(3003)
+    seen, partners = [], CountTree.partners
+
+    def counted(tree, i, percent):
+        found = partners(tree, i, percent)
+        seen.append(len(found))
+        return found
+
+    monkeypatch.setattr(CountTree, "partners", counted)
+    pairs = np.concatenate(list(block_pairs(ids, n, points, ids, 85, every=False)), axis=1)
+    assert set(pairs.ravel()) == set(range(3, 3003)) and all(group[pairs[0]] == group[pairs[1]])
+    assert not sum(x.shape[1] for x in block_pairs(ids, n, points, group, 85, every=True))
+    assert sum(seen) < 3 * len(ids)
+
+
+def test_block_pairs_equal_brute_force():
+    rng = np.random.default_rng(8)
+    points = (rng.integers(0, 9, (12, 32))[rng.integers(0, 12, 400)] + rng.integers(0, 3, (400, 32))).astype(np.int32)
+    n, ids, labels = points.sum(1).astype(np.int64), np.arange(400) * 3, rng.choice([1, 1, 1, 2, 2, 3, *range(4, 20)], 400)
+    shared = np.minimum(points[:, None], points).sum(2)
+    near = (185 * shared >= 85 * (n[:, None] + n)) & ~np.eye(400, dtype=bool)
+    found = np.concatenate(list(block_pairs(ids, n, points, labels, 85, every=True)), axis=1) // 3
+    got = [tuple(sorted(x)) for x in found.T.tolist()]
+    want = {(i, j) for i, j in np.argwhere(near & (labels[:, None] != labels)).tolist() if i < j}
+    assert len(got) == len(set(got)) and set(got) == want and want
+    first = np.concatenate(list(block_pairs(ids, n, points, ids, 85, every=False)), axis=1) // 3
+    assert near[first[0], first[1]].all() and set(first.ravel()) == set(np.flatnonzero(near.any(1)))
+
+
 def test_join_of_no_documents(spark):
     assert link_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
