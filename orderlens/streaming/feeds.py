@@ -33,14 +33,15 @@ from orderlens.sources.tables import OrderTables, table_path
 _LOG_SCHEMA = "path STRING, batch_id BIGINT"
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table read as a stream of its files, with the declared schema.
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """A stored table read as a stream of its files, with the declared or the given schema.
 
     The table is a folder of Parquet files or one file; a missing table raises.
     """
     path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
     status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    reader = spark.readStream.schema(schema_of(name))
+    reader = spark.readStream.schema(schema or schema_of(name))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if status.isDirectory():
@@ -82,9 +83,10 @@ class BatchLog:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log))
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
