@@ -28,6 +28,7 @@ HOT_GROUPS = 10000
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # reserves megabytes for each partition
 }
 
 Digest = Callable[[Column], Column]
