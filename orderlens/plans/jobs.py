@@ -192,39 +192,36 @@ def ingest_order_documents(spark: SparkSession, root: str, now: datetime = AS_OF
 
     Returns one outcome per landed order id: loaded, stale or rejected.
     """
-    started = runs.utc_now()
     run = new_run_dir(spark, "ingest")
-    landings = loads.prepare_landings(spark, _feed(spark, root), run)
-    result = loads.load_landings(spark, landings, OrderTables.read(spark, root),
-                                 read_table(spark, root, "profile_directory"), run, now)
-    outcomes = loads.stage(spark, loads.load_outcomes(landings, result.chosen), f"{run}/outcomes")
-    runs.record_run(spark, run, "feed", started, outcomes)
+    with runs.recorded(spark, run, "feed") as settle:
+        landings = loads.prepare_landings(spark, _feed(spark, root), run)
+        result = loads.load_landings(spark, landings, OrderTables.read(spark, root),
+                                     read_table(spark, root, "profile_directory"), run, now)
+        outcomes = loads.stage(spark, loads.load_outcomes(landings, result.chosen), f"{run}/outcomes")
+        settle(outcomes)
     return outcomes
 
 
 def _ingest_mode(spark: SparkSession, root: str, mode: str, now: datetime, days: int) -> DataFrame:
-    started = runs.utc_now()
-    stored = OrderTables.read(spark, root)
-    headers = hd.read_order_headers(read_table(spark, root, "header_pages"))
-    window = hd.ingest_window(headers, stored.shop_orders, mode, now, days).select("order_id", "creation_ts")
     run = new_run_dir(spark, f"ingest-{mode}")
-    selected = loads.stage(spark, window, f"{run}/selected")
-    if mode == hd.RECENT:
-        to_load = selected
-    else:
-        to_load = hd.skip_existing_orders(selected, stored.shop_orders)
-    landings = loads.prepare_landings(
-        spark, _feed(spark, root).join(to_load.select("order_id"), "order_id", "left_semi"), run)
-    result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"),
-                                 run, now, only=to_load)
-    chosen = result.chosen.select("order_id", "wins")
-    stored_ids = stored.shop_orders.select("order_id", F.lit(True).alias("_stored"))
-    joined = selected.join(chosen, "order_id", "left").join(stored_ids, "order_id", "left")
-    skip = F.col("_stored").isNotNull() if mode != hd.RECENT else F.lit(False)
-    outcome = (F.when(skip, F.lit("skipped")).when(F.col("wins").isNull(), F.lit("missing"))
-               .when(F.col("wins"), F.lit(loads.LOADED)).otherwise(F.lit(loads.STALE)))
-    outcomes = loads.stage(spark, joined.select("order_id", "creation_ts", outcome.alias("outcome")), f"{run}/outcomes")
-    runs.record_run(spark, run, mode, started, outcomes)
+    with runs.recorded(spark, run, mode) as settle:
+        stored = OrderTables.read(spark, root)
+        headers = hd.read_order_headers(read_table(spark, root, "header_pages"))
+        window = hd.ingest_window(headers, stored.shop_orders, mode, now, days).select("order_id", "creation_ts")
+        # Whether an order is skipped is settled once, before the feed and the outcomes read it.
+        stored_ids = stored.shop_orders.select("order_id", F.lit(mode != hd.RECENT).alias("_stored"))
+        selected = loads.stage(spark, window.join(stored_ids, "order_id", "left").select(
+            "order_id", "creation_ts", F.coalesce("_stored", F.lit(False)).alias("skip")), f"{run}/selected")
+        to_load = selected.filter(~F.col("skip"))
+        landings = loads.prepare_landings(
+            spark, _feed(spark, root).join(to_load.select("order_id"), "order_id", "left_semi"), run)
+        result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"),
+                                     run, now, only=to_load)
+        joined = selected.join(result.chosen.select("order_id", "wins"), "order_id", "left")
+        outcome = (F.when(F.col("skip"), F.lit("skipped")).when(F.col("wins").isNull(), F.lit("missing"))
+                   .when(F.col("wins"), F.lit(loads.LOADED)).otherwise(F.lit(loads.STALE)))
+        outcomes = loads.stage(spark, joined.select("order_id", "creation_ts", outcome.alias("outcome")), f"{run}/outcomes")
+        settle(outcomes)
     return outcomes
 
 
@@ -245,16 +242,15 @@ def ingest_orders_backfill(spark: SparkSession, root: str, now: datetime = AS_OF
 
 def reprocess_stored_orders(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     """Reloads every stored order from its newest valid landing; reports the success rate."""
-    started = runs.utc_now()
-    stored = OrderTables.read(spark, root)
     run = new_run_dir(spark, "reprocess")
-    feed = _feed(spark, root).join(stored.shop_orders.select("order_id"), "order_id", "left_semi")
-    landings = loads.prepare_landings(spark, feed, run)
-    result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"), run, now,
-                                 only=stored.shop_orders.select("order_id"), force=True)
-    tried = stored.shop_orders.select("order_id").join(result.chosen.select("order_id", "wins"), "order_id", "left")
-    runs.record_run(spark, run, "reprocess", started, tried.select(
-        "order_id", F.when(F.col("wins"), F.lit(loads.LOADED)).otherwise(F.lit("missing")).alias("outcome")))
+    stored = OrderTables.read(spark, root)
+    with runs.recorded(spark, run, "reprocess") as settle:
+        feed = _feed(spark, root).join(stored.shop_orders.select("order_id"), "order_id", "left_semi")
+        landings = loads.prepare_landings(spark, feed, run)
+        result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"), run, now,
+                                     only=stored.shop_orders.select("order_id"), force=True)
+        tried = stored.shop_orders.select("order_id").join(result.chosen.select("order_id", "wins"), "order_id", "left")
+        settle(tried.select("order_id", F.when(F.col("wins"), F.lit(loads.LOADED)).otherwise(F.lit("missing")).alias("outcome")))
     processed = result.chosen.select(F.count(F.lit(1)).alias("processed"))
     orders = stored.shop_orders.select(F.count(F.lit(1)).alias("orders"))
     report = orders.crossJoin(processed).select(
@@ -382,19 +378,18 @@ def process_order_queue(spark: SparkSession, root: str, now: datetime = AS_OF) -
     pending row exactly once (a failure leaves the pending state), so one
     set-based pass over all of them gives the same backlog.
     """
-    started = runs.utc_now()
-    backlog = read_table(spark, root, "order_queue")
-    stored = OrderTables.read(spark, root)
     run = new_run_dir(spark, "process-queue")
-    picked = loads.stage(spark, mt.pick_backlog(backlog, limit=None), f"{run}/picked")
-    feed = _feed(spark, root).join(picked.select("order_id"), "order_id", "left_semi")
-    landings = loads.prepare_landings(spark, feed, run)
-    valid_ids = docs.valid_landings(landings).select("order_id").distinct()
-    result = loads.load_landings(spark, landings, stored, read_table(spark, root, "profile_directory"), run, now,
-                                 only=valid_ids)
-    tried = picked.select("order_id").join(result.chosen.select("order_id", "wins"), "order_id", "left")
-    runs.record_run(spark, run, "queue", started, tried.select("order_id", F.when(F.col("wins"), F.lit(loads.LOADED)).when(
-        ~F.col("wins"), F.lit(loads.STALE)).otherwise(F.lit("missing")).alias("outcome")))
+    backlog = read_table(spark, root, "order_queue")
+    with runs.recorded(spark, run, "queue") as settle:
+        picked = loads.stage(spark, mt.pick_backlog(backlog, limit=None), f"{run}/picked")
+        feed = _feed(spark, root).join(picked.select("order_id"), "order_id", "left_semi")
+        landings = loads.prepare_landings(spark, feed, run)
+        valid_ids = docs.valid_landings(landings).select("order_id").distinct()
+        result = loads.load_landings(spark, landings, OrderTables.read(spark, root),
+                                     read_table(spark, root, "profile_directory"), run, now, only=valid_ids)
+        tried = picked.select("order_id").join(result.chosen.select("order_id", "wins"), "order_id", "left")
+        outcome = F.when(F.col("wins"), F.lit(loads.LOADED)).when(~F.col("wins"), F.lit(loads.STALE)).otherwise(F.lit("missing"))
+        settle(tried.select("order_id", outcome.alias("outcome")))
     _, updated = mt.settle(backlog, picked, valid_ids, now)
     after = loads.stage(spark, updated, f"{run}/order_queue")
     return after.select("order_id", "processing_status", "attempts", "last_error")

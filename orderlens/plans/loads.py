@@ -26,9 +26,10 @@ from orderlens.operators import customers as cu
 from orderlens.operators import documents as docs
 from orderlens.operators import maintain as mt
 from orderlens.operators import normalize as nz
-from orderlens.sources.schemas import ORDER_CHILDREN, schema_of
+from orderlens.sources.schemas import schema_of
 from orderlens.sources.store import write_tables
 from orderlens.sources.tables import OrderTables
+from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months
 
 LOADED = "loaded"
 STALE = "stale"
@@ -159,18 +160,16 @@ def build_tables(spark: SparkSession, chosen: DataFrame, stored: OrderTables, se
         "order_payments": nz.order_payments(reloaded_docs),
         "order_shipments": nz.order_shipments(reloaded_docs),
         "order_benefits": nz.order_benefits(reloaded_docs),
+        "addresses": nz.order_addresses(reloaded_docs).withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz")),
     }
     # Stored child rows of a published version carry their order's month;
     # new rows take it from their document, a join of batch size only.
     months = reloaded_docs.select("order_id", created_month_of_document().alias("created_month"))
     children = {}
-    for name in ORDER_CHILDREN:
+    for name, rows in fresh.items():
         old = getattr(stored, name)
-        new = fresh[name].join(months, "order_id", "left") if "created_month" in old.columns else fresh[name]
+        new = rows.join(months, "order_id", "left") if "created_month" in old.columns else rows
         children[name] = mt.replace_children(old, new, reloaded)
-    new_addresses = nz.order_addresses(reloaded_docs).withColumn(
-        "created_at", F.lit(loaded_at).cast("timestamp_ntz"))
-    addresses = mt.replace_children(stored.addresses, new_addresses, reloaded)
 
     merged_customers = mt.merge_customers(before.shoppers, cu.customer_batch(series.orders, profiles), loaded_at)
     # Written once: the email check reads the merged rows more than once.
@@ -178,15 +177,17 @@ def build_tables(spark: SparkSession, chosen: DataFrame, stored: OrderTables, se
     touched = merged_customers.filter(F.col("from_batch")).select("email")
     shoppers, clashes = cu.unique_emails(merged_customers.drop("from_batch"), before.shoppers, touched)
 
-    catalog_products = mt.merge_products(
-        before.catalog_products, nz.product_rows(series.products), loaded_at).drop("from_batch")
-    catalog_skus = mt.merge_skus(before.catalog_skus, nz.sku_rows(series.skus), loaded_at).drop("from_batch")
+    # A merge reads its batch several times, and these come from every landed item.
+    products = stage(spark, nz.product_rows(series.products), f"{run_dir}/products")
+    skus = stage(spark, nz.sku_rows(series.skus), f"{run_dir}/skus")
+    catalog_products = mt.merge_products(before.catalog_products, products, loaded_at).drop("from_batch")
+    catalog_skus = mt.merge_skus(before.catalog_skus, skus, loaded_at).drop("from_batch")
 
-    tables = {"shop_orders": shop_orders, **children, "shoppers": shoppers, "addresses": addresses,
+    tables = {"shop_orders": shop_orders, **children, "shoppers": shoppers,
               "catalog_products": catalog_products, "catalog_skus": catalog_skus}
     def columns(name: str, df: DataFrame) -> list[str]:
         cols = [f.name for f in schema_of(name).fields]
-        return cols + (["created_month"] if name in ORDER_CHILDREN and "created_month" in df.columns else [])
+        return cols + (["created_month"] if name in children and "created_month" in df.columns else [])
 
     return {n: df.select(*columns(n, df)) for n, df in tables.items()}, clashes
 
@@ -216,6 +217,36 @@ def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables,
                       clashes=spark.read.parquet(f"{run_dir}/email_clashes"))
 
 
+def changed_months(winners: DataFrame, stored_orders: DataFrame) -> set[str | None]:
+    """Months that loaded orders leave or enter; None stands for orders without a creation time."""
+    entered = winners.select(created_month_of_document().alias("created_month"))
+    left = stored_orders.join(winners.select("order_id"), "order_id", "left_semi").select("created_month")
+    return {row["created_month"] for row in entered.unionByName(left).distinct().collect()}
+
+
+def load_into_store(store: TableStore, landings: DataFrame, profiles: DataFrame | None, run_dir: str,
+                    loaded_at: datetime, only: DataFrame | None = None, force: bool = False) -> tuple[Version, DataFrame]:
+    """Load parsed landings into the newest version of a store and publish the next one.
+
+    Only the months of loaded orders are read whole and written; of all others only the order ids
+    and versions are read. Returns the new version and each order's chosen landing.
+    """
+    spark, before = store.spark, store.version()
+    stored = store.tables(before)
+    valid = docs.valid_landings(landings)
+    if only is not None:
+        valid = valid.join(only.select("order_id").distinct(), "order_id", "left_semi")
+    versions = choose_versions(valid, stored.shop_orders, force)
+    chosen = stage(spark, cu.resolve_buyers(versions, stored.shoppers), f"{run_dir}/chosen")
+    months = changed_months(chosen.filter("wins"), stored.shop_orders)
+    touched = stored.replace(**{name: getattr(stored, name).filter(in_months(months)) for name in BY_MONTH})
+    series = Series(touched).extended(valid, chosen)
+    tables, clashes = build_tables(spark, chosen, touched, series, profiles, loaded_at, run_dir)
+    version = store.publish(before, tables, months)
+    clashes.write.mode("errorifexists").parquet(f"{run_dir}/email_clashes")
+    return version, chosen
+
+
 def load_outcomes(landings: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row per landed order id: loaded, stale (a newer version is stored) or rejected."""
     ids = landings.select("order_id").distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,24 @@ def _ts(value: datetime):
     return F.lit(value).cast("timestamp_ntz")
 
 
+def created_between(headers: DataFrame, start: date, end: date) -> DataFrame:
+    """Headers of orders created from ``start`` to ``end``, both days included (UTC)."""
+    created = F.col("creation_ts")
+    return headers.filter((created >= _ts(_midnight(start))) & (created < _ts(_midnight(end) + timedelta(days=1))))
+
+
+def date_bounds(start: date | None, end: date | None, today: date, days: int = DEFAULT_DAYS) -> tuple[date, date]:
+    """Both days of a range; a missing one lies ``days`` from the other, or from today if both are."""
+    if start is None:
+        start = (end or today) - timedelta(days=days)
+        return start, end or today
+    return start, end or start + timedelta(days=days)
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, datetime.min.time())
+
+
 def oldest_stored(orders: DataFrame) -> DataFrame:
     """One row: the earliest creation time of any stored order (NULL when none)."""
     return orders.agg(F.min("creation_ts").alias("oldest"))

@@ -1,7 +1,8 @@
 """Fetching listing pages and order documents from the commerce API, on the executors.
 
 Both sources take a *transport*: the import path (``"package.module:function"``)
-of a function that performs one request. The engine never holds credentials
+of a function that performs one request. Text after a ``#`` is passed to it first,
+such as the service's address. The engine never holds credentials
 or an HTTP client of its own; whatever the transport returns is landed in the
 same shape as the ``header_pages`` and ``order_feed`` tables, so every load
 job runs unchanged on live data.
@@ -13,6 +14,9 @@ job runs unchanged on live data.
   again, so no order is silently missed.
 - Documents: ``mapInPandas`` over a frame of order ids; each task fetches its
   ids in turn and lands the body text, or the error, per id.
+
+Every fetched page and document gets an id of its own. Land what these sources
+return before reading it twice: a second read would fetch again.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import importlib
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +37,21 @@ from orderlens.sources.schemas import HEADER_PAGES_DDL
 # The listing API's page limit per query, and its largest page size.
 MAX_PAGES = 30
 PER_PAGE = 100
+# Documents fetched at the same time.
+REQUESTS = 32
 
 _HEADER_FIELDS = ("orderId", "sequence", "status", "creationDate", "lastChange", "salesChannel")
 
 
 def load_transport(path: str) -> Callable:
+    path, _, first = path.partition("#")
     module, _, name = path.partition(":")
-    return getattr(importlib.import_module(module), name)
+    function = getattr(importlib.import_module(module), name)
+    return partial(function, first) if first else function
+
+
+def new_id() -> int:
+    return uuid.uuid4().int >> 65
 
 
 class SlicePartition(InputPartition):
@@ -81,14 +94,13 @@ class OrderListingReader(DataSourceReader):
                 continue
             for page in range(1, max(pages, 1) + 1):
                 body = first if page == 1 else fetch(_iso(lo), _iso(hi), page, self.per_page, self.channel)
-                yield self._row(lo, page, body)
+                yield self._row(lo, body)
 
-    def _row(self, lo: datetime, page: int, body: dict) -> tuple:
-        page_id = int(lo.timestamp()) * 1000 + page
+    def _row(self, lo: datetime, body: dict) -> tuple:
         headers = [tuple(h.get(f) for f in _HEADER_FIELDS) for h in body.get("list") or []]
         p = body.get("paging") or {}
         paging = (p.get("total"), p.get("pages"), p.get("currentPage"), p.get("perPage"))
-        return page_id, lo.date(), datetime.utcnow(), headers, paging
+        return new_id(), lo.date(), datetime.utcnow(), headers, paging
 
 
 class OrderListingSource(DataSource):
@@ -122,11 +134,12 @@ def read_live_pages(spark: SparkSession, start: date, end: date, transport: str,
     return reader.load()
 
 
-def fetch_documents(ids: DataFrame, transport: str) -> DataFrame:
+def fetch_documents(ids: DataFrame, transport: str, requests: int = REQUESTS) -> DataFrame:
     """Fetch each order id's document; lands ``order_feed`` rows plus a per-id ``error``.
 
     ``transport(order_id)`` returns the body text or raises; a failure lands
-    a NULL body and the error text, and fails only that order.
+    a NULL body and the error text, and fails only that order. At most
+    ``requests`` documents are fetched at the same time.
     """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = load_transport(transport)
@@ -138,9 +151,9 @@ def fetch_documents(ids: DataFrame, transport: str) -> DataFrame:
                     body, error = get(order_id), None
                 except Exception as exc:
                     body, error = None, f"{type(exc).__name__}: {exc}"[:2000]
-                landing = uuid.uuid4().int >> 65
-                rows.append((landing, order_id, fetched, body, error))
+                rows.append((new_id(), order_id, fetched, body, error))
             yield pd.DataFrame(rows, columns=["landing_id", "order_id", "fetched_at", "body", "error"])
 
     schema = "landing_id BIGINT, order_id STRING, fetched_at TIMESTAMP_NTZ, body STRING, error STRING"
-    return ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct().mapInPandas(fetch, schema)
+    distinct = ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
+    return distinct.repartition(requests, "order_id").mapInPandas(fetch, schema)

@@ -12,9 +12,14 @@ partition and are kept), so report scans prune whole months.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
+from pyspark.util import inheritable_thread_target
 
 from orderlens.sources.schemas import ORDER_CHILDREN, schema_of
 from orderlens.sources.tables import table_path
@@ -23,6 +28,14 @@ MONTH_PARTITIONED = ("shop_orders", *ORDER_CHILDREN)
 MANIFEST = "_manifest"
 
 
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], None]]) -> None:
+    """Run independent writes at the same time, so that small tables fill the cores large ones leave idle."""
+    jobs = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
+
+
 def created_month(ts: str = "creation_ts"):
     return F.date_format(F.col(ts), "yyyy-MM")
 
@@ -51,7 +64,8 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     """
     orders = tables.get("shop_orders")
     counts = {}
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> None:
         columns = [f.name for f in schema_of(name).fields]
         if name in MONTH_PARTITIONED and name != "shop_orders" and "created_month" in df.columns:
             columns.append("created_month")
@@ -63,6 +77,8 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             writer = writer.partitionBy("created_month")
         writer.parquet(table_path(root, name))
         counts[name] = observed.get["rows"]
+
+    run_together(spark, [partial(write, name, df) for name, df in tables.items()])
     if count_by_reading:
         counts = {n: read_stored(spark, root, n).count() for n in tables}
     manifest = spark.createDataFrame(list(counts.items()), "table_name STRING, rows BIGINT")

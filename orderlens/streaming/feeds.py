@@ -25,7 +25,7 @@ from orderlens.operators import documents as docs
 from orderlens.operators import maintain as mt
 from orderlens.operators import normalize as nz
 from orderlens.operators.scope import DEFAULT_ZONE
-from orderlens.plans import loads
+from orderlens.plans import loads, runs
 from orderlens.sources import headers as hd
 from orderlens.sources.schemas import schema_of
 from orderlens.sources.tables import OrderTables, table_path
@@ -108,9 +108,11 @@ def order_feed_loader(spark: SparkSession, initial_root: str, out_root: str,
         before = OrderTables.read(spark, initial_root)
         stored = OrderTables.read(spark, f"{previous}/tables") if previous else before
         folder = log.new_folder(batch_id)
-        landings = loads.prepare_landings(spark, batch, folder)
-        loads.load_landings(spark, landings, stored, profiles, folder, loaded_at,
-                            series=loads.Series.read(spark, before, previous))
+        with runs.recorded(spark, folder, "stream") as settle:
+            landings = loads.prepare_landings(spark, batch, folder)
+            result = loads.load_landings(spark, landings, stored, profiles, folder, loaded_at,
+                                         series=loads.Series.read(spark, before, previous))
+            settle(loads.load_outcomes(landings, result.chosen))
         log.publish(batch_id, folder)
 
     return handle
