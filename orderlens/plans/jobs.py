@@ -299,7 +299,7 @@ _BACKLOG_COLUMNS = ("order_id", "sequence", "status", "creation_ts", "last_chang
 def enqueue_orders(spark: SparkSession, root: str, now: datetime = AS_OF) -> DataFrame:
     """Appends every listed id not yet in the backlog as pending; returns the added rows."""
     backlog = read_table(spark, root, "order_queue")
-    headers = hd.read_order_headers(read_table(spark, root, "header_pages"))
+    headers = hd.read_order_headers(read_table(spark, root, "header_pages"), as_given=True)
     added = mt.new_backlog_rows(headers, backlog, now)
     run = new_run_dir(spark, "enqueue")
     added = loads.stage(spark, added, f"{run}/added")
@@ -337,7 +337,7 @@ def queue_order_headers(spark: SparkSession, root: str, now: datetime = AS_OF, d
     run = new_run_dir(spark, "queue")
     write_tables(spark, {"shop_orders": orders, **kept_children}, f"{run}/tables")
     elements = hd.recent_channel_elements(read_table(spark, root, "header_pages"), channel, now, days)
-    recent = hd.latest_headers(elements)
+    recent = hd.latest_headers(elements, as_given=True)
     backlog = read_table(spark, root, "order_queue")
     added = loads.stage(spark, mt.new_backlog_rows(recent, backlog, now), f"{run}/added")
     backlog.unionByName(added).write.parquet(f"{run}/order_queue")
@@ -454,25 +454,26 @@ def stream_order_feed(spark: SparkSession, root: str, now: datetime = AS_OF,
     """
     from orderlens.streaming import feeds
 
-    run = new_run_dir(spark, "stream-feed")
-    feed = feeds.stream_table(spark, root, "order_feed", files_per_batch)
-    last = feeds.stream_order_feed(spark, feed, root, f"{run}/versions", f"{run}/checkpoint",
-                                   read_table(spark, root, "profile_directory"), now)
-    orders = OrderTables.read(spark, f"{last}/tables").shop_orders if last else read_table(spark, root, "shop_orders")
+    store = loads.store_from_tables(spark, root)
+    loader = feeds.order_feed_loader(store, read_table(spark, root, "profile_directory"), now)
+    feeds.run_available(feeds.stream_table(spark, root, "order_feed", files_per_batch), loader, f"{store.root}/checkpoint")
     landed = _valid(spark, root).select("order_id").distinct()
-    return orders.join(landed, "order_id", "left_semi").select("order_id", "status", "last_change_ts")
+    return store.read("shop_orders").join(landed, "order_id", "left_semi").select("order_id", "status", "last_change_ts")
 
 
 def stream_enqueue_headers(spark: SparkSession, root: str, now: datetime = AS_OF,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Feeds listing pages as a stream into the backlog; returns every row the stream added."""
+    """Feeds listing pages as a stream into a backlog table; returns every row the stream added.
+
+    The run folder then holds ``order_queue``, from which backlog jobs take streamed entries too.
+    """
     from orderlens.streaming import feeds
 
     run = new_run_dir(spark, "stream-headers")
     pages = feeds.stream_table(spark, root, "header_pages", files_per_batch)
-    handler = feeds.header_enqueuer(spark, read_table(spark, root, "order_queue"), f"{run}/out", now)
-    feeds.run_available(pages, handler, f"{run}/checkpoint")
-    return feeds.added_rows(spark, f"{run}/out").select(
+    feeds.start_backlog(read_table(spark, root, "order_queue"), run)
+    feeds.run_available(pages, feeds.header_enqueuer(spark, run, now), f"{run}/checkpoint")
+    return feeds.added_rows(spark, run).select(
         "order_id", "sequence", "status", "processing_status", "attempts")
 
 
@@ -481,9 +482,5 @@ def stream_daily_sales(spark: SparkSession, root: str, files_per_batch: int | No
     from orderlens.streaming import feeds
 
     run = new_run_dir(spark, "stream-daily")
-    feed = feeds.stream_table(spark, root, "order_feed", files_per_batch)
-    feeds.run_available(feed, feeds.daily_sales_updater(spark, f"{run}/out"), f"{run}/checkpoint")
-    last = feeds.BatchLog(spark, f"{run}/out").latest_before()
-    if last is None:
-        return spark.createDataFrame([], "day DATE, orders BIGINT, revenue BIGINT")
-    return spark.read.parquet(f"{last}/daily")
+    feeds.update_daily_sales(spark, feeds.stream_table(spark, root, "order_feed", files_per_batch), run)
+    return feeds.daily_sales(spark, run)

@@ -26,10 +26,11 @@ from orderlens.operators import customers as cu
 from orderlens.operators import documents as docs
 from orderlens.operators import maintain as mt
 from orderlens.operators import normalize as nz
+from orderlens.session import new_run_dir
 from orderlens.sources.schemas import schema_of
 from orderlens.sources.store import write_tables
 from orderlens.sources.tables import OrderTables
-from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months
+from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months, with_months
 
 LOADED = "loaded"
 STALE = "stale"
@@ -194,22 +195,17 @@ def build_tables(spark: SparkSession, chosen: DataFrame, stored: OrderTables, se
 
 def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables, profiles: DataFrame | None,
                   run_dir: str, loaded_at: datetime, only: DataFrame | None = None,
-                  force: bool = False, series: Series | None = None) -> LoadResult:
+                  force: bool = False) -> LoadResult:
     """Load parsed landings into new tables under ``run_dir/tables``.
 
-    ``only`` (a frame of ``order_id``) restricts the load to those orders;
-    ``series`` makes it continue earlier loads and leaves its own part in ``run_dir/series``.
+    ``only`` (a frame of ``order_id``) restricts the load to those orders.
     """
     valid = docs.valid_landings(landings)
     if only is not None:
         valid = valid.join(only.select("order_id").distinct(), "order_id", "left_semi")
-    so_far = series or Series(stored)
-    versions = choose_versions(valid, stored.shop_orders, force, so_far.orders)
-    chosen = stage(spark, cu.resolve_buyers(versions, so_far.before.shoppers), f"{run_dir}/chosen")
-    extended = so_far.extended(valid, chosen)
-    if series is not None:
-        extended = extended.written(spark, run_dir)
-    tables, clashes = build_tables(spark, chosen, stored, extended, profiles, loaded_at, run_dir)
+    chosen = stage(spark, cu.resolve_buyers(choose_versions(valid, stored.shop_orders, force), stored.shoppers), f"{run_dir}/chosen")
+    series = Series(stored).extended(valid, chosen)
+    tables, clashes = build_tables(spark, chosen, stored, series, profiles, loaded_at, run_dir)
     root = f"{run_dir}/tables"
     write_tables(spark, tables, root)
     clashes.write.mode("errorifexists").parquet(f"{run_dir}/email_clashes")
@@ -217,6 +213,13 @@ def load_landings(spark: SparkSession, landings: DataFrame, stored: OrderTables,
                       clashes=spark.read.parquet(f"{run_dir}/email_clashes"))
 
 
+def store_from_tables(spark: SparkSession, root: str, folder: str | None = None) -> TableStore:
+    """A new store whose first version holds the stored tables of ``root``."""
+    store = TableStore(spark, folder or f"{new_run_dir(spark, 'store')}/tables")
+    store.publish(store.version(), with_months(OrderTables.read(spark, root)))
+    return store
+
+
 def changed_months(winners: DataFrame, stored_orders: DataFrame) -> set[str | None]:
     """Months that loaded orders leave or enter; None stands for orders without a creation time."""
     entered = winners.select(created_month_of_document().alias("created_month"))
@@ -225,24 +228,27 @@ def changed_months(winners: DataFrame, stored_orders: DataFrame) -> set[str | No
 
 
 def load_into_store(store: TableStore, landings: DataFrame, profiles: DataFrame | None, run_dir: str,
-                    loaded_at: datetime, only: DataFrame | None = None, force: bool = False) -> tuple[Version, DataFrame]:
+                    loaded_at: datetime, only: DataFrame | None = None, force: bool = False,
+                    series: Series | None = None, notes: dict[str, str] | None = None) -> tuple[Version, DataFrame]:
     """Load parsed landings into the newest version of a store and publish the next one.
 
     Only the months of loaded orders are read whole and written; of all others only the order ids
-    and versions are read. Returns the new version and each order's chosen landing.
+    and versions are read. ``series`` makes the load continue earlier ones and leaves its own part in
+    ``run_dir/series``; ``notes`` go into the new version. Returns that version and each order's chosen landing.
     """
     spark, before = store.spark, store.version()
     stored = store.tables(before)
     valid = docs.valid_landings(landings)
     if only is not None:
         valid = valid.join(only.select("order_id").distinct(), "order_id", "left_semi")
-    versions = choose_versions(valid, stored.shop_orders, force)
-    chosen = stage(spark, cu.resolve_buyers(versions, stored.shoppers), f"{run_dir}/chosen")
+    so_far = series or Series(stored)
+    versions = choose_versions(valid, stored.shop_orders, force, so_far.orders)
+    chosen = stage(spark, cu.resolve_buyers(versions, so_far.before.shoppers), f"{run_dir}/chosen")
     months = changed_months(chosen.filter("wins"), stored.shop_orders)
     touched = stored.replace(**{name: getattr(stored, name).filter(in_months(months)) for name in BY_MONTH})
-    series = Series(touched).extended(valid, chosen)
-    tables, clashes = build_tables(spark, chosen, touched, series, profiles, loaded_at, run_dir)
-    version = store.publish(before, tables, months)
+    extended = series.extended(valid, chosen).written(spark, run_dir) if series else Series(touched).extended(valid, chosen)
+    tables, clashes = build_tables(spark, chosen, touched, extended, profiles, loaded_at, run_dir)
+    version = store.publish(before, tables, months, notes)
     clashes.write.mode("errorifexists").parquet(f"{run_dir}/email_clashes")
     return version, chosen
 

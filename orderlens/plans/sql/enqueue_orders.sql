@@ -8,8 +8,8 @@ WITH el AS (
 )
 SELECT
     h.orderId AS order_id,
-    NULLIF(h.sequence, '') AS sequence,
-    NULLIF(h.status, '') AS status,
+    h.sequence,
+    h.status,
     CASE WHEN regexp_matches(h.creationDate, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:?\d{2})$')
          THEN date_trunc('millisecond', timezone('UTC', try_cast(h.creationDate AS TIMESTAMPTZ))) END AS creation_ts,
     CASE WHEN regexp_matches(h.lastChange, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:?\d{2})$')

@@ -16,17 +16,11 @@ from orderlens.operators.maintain import purge_channel
 from orderlens.plans import loads, runs
 from orderlens.plans.jobs import AS_OF
 from orderlens.session import new_run_dir
+from orderlens.sources.files import exists
 from orderlens.sources.headers import created_between, date_bounds, read_order_headers
 from orderlens.sources.live import fetch_documents, read_live_pages
-from orderlens.sources.tables import OrderTables, read_table, table_path
-from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months, with_months
-
-
-def store_from_tables(spark: SparkSession, root: str, folder: str | None = None) -> TableStore:
-    """A new store whose first version holds the stored tables of ``root``."""
-    store = TableStore(spark, folder or f"{new_run_dir(spark, 'store')}/tables")
-    store.publish(store.version(), with_months(OrderTables.read(spark, root)))
-    return store
+from orderlens.sources.tables import read_table, table_path
+from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months
 
 
 def load_feed(store: TableStore, feed: DataFrame, profiles: DataFrame | None, now: datetime) -> tuple[Version, DataFrame]:
@@ -55,10 +49,8 @@ def purge_store(store: TableStore, channel: str = "1") -> Version:
 
 def landed(spark: SparkSession, name: str, make: Callable[[], DataFrame], run: str, earlier: str | None) -> DataFrame:
     """A table fetched into ``run``, or the one that an earlier run finished fetching."""
-    if earlier:
-        done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(earlier, name)}/_SUCCESS")
-        if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
-            return spark.read.parquet(table_path(earlier, name))
+    if earlier and exists(spark, f"{table_path(earlier, name)}/_SUCCESS"):
+        return spark.read.parquet(table_path(earlier, name))
     return loads.stage(spark, make(), table_path(run, name))
 
 
@@ -96,7 +88,7 @@ def scheduled_feed_loads(spark: SparkSession, root: str, now: datetime = AS_OF)
 
     Returns per month how its orders ended and how many orders are stored after it.
     """
-    store = store_from_tables(spark, root)
+    store = loads.store_from_tables(spark, root)
     feed, profiles = read_table(spark, root, "order_feed"), read_table(spark, root, "profile_directory")
     month = F.trunc("fetched_at", "month")
     report = []
@@ -110,7 +102,7 @@ def scheduled_feed_loads(spark: SparkSession, root: str, now: datetime = AS_OF)
 
 def load_single_day(spark: SparkSession, root: str, day: date = date(2026, 12, 10), now: datetime = AS_OF) -> DataFrame:
     """Loads one day's landings (UTC); returns per creation month its orders and whether it was written."""
-    store = store_from_tables(spark, root)
+    store = loads.store_from_tables(spark, root)
     before = store.version()
     start = datetime.combine(day, datetime.min.time())
     fetched = F.col("fetched_at")

@@ -22,29 +22,30 @@ def header_elements(pages: DataFrame) -> DataFrame:
             .filter(F.col("h.orderId").isNotNull()))
 
 
-def read_order_headers(pages: DataFrame) -> DataFrame:
+def read_order_headers(pages: DataFrame, as_given: bool = False) -> DataFrame:
     """One header per order id, from the page fetched last (then the greatest page id, then
     the first position on it).
 
     Ids repeat across overlapping slices and re-listed days; ``max_by`` keeps
     one per id with partial aggregation, so repeats never reach the shuffle
-    in bulk.
+    in bulk. Empty text is NULL, unless it is to stay ``as_given``.
     """
-    return latest_headers(header_elements(pages))
+    return latest_headers(header_elements(pages), as_given)
 
 
-def latest_headers(el: DataFrame) -> DataFrame:
+def latest_headers(el: DataFrame, as_given: bool = False) -> DataFrame:
     """One header per order id from listing elements (see ``read_order_headers``)."""
+    text = (lambda column: column) if as_given else blank_to_null
     rank = F.struct("fetched_at", "page_id", (-F.col("list_pos")).alias("first_pos"))
     best = el.groupBy(F.col("h.orderId").alias("order_id")).agg(F.max_by("h", rank).alias("h"))
     h = F.col("h")
     return best.select(
         "order_id",
-        blank_to_null(h["sequence"]).alias("sequence"),
-        blank_to_null(h["status"]).alias("status"),
+        text(h["sequence"]).alias("sequence"),
+        text(h["status"]).alias("status"),
         iso_to_utc_ms(h["creationDate"]).alias("creation_ts"),
         iso_to_utc_ms(h["lastChange"]).alias("last_change_ts"),
-        blank_to_null(h["salesChannel"]).alias("sales_channel"),
+        text(h["salesChannel"]).alias("sales_channel"),
     )
 
 

@@ -1,24 +1,23 @@
-"""Landed inputs as streams, processed in micro-batches with ``foreachBatch``.
-
-Each job keeps two kinds of progress. The stream checkpoint records which
-input a committed micro-batch consumed, so a restart resumes after it. The
-job's own output is versioned by batch id: batch ``n`` reads the state
-published by the latest batch before ``n``, writes its result to a fresh
-folder and then publishes it under ``n`` in a small log, overwriting only
-entry ``n``. A batch replayed after a crash therefore recomputes from the
-same state and replaces its own entry: nothing is applied twice.
+"""Landed inputs as streams, processed in micro-batches.
+
+The stream's checkpoint records which input a committed micro-batch consumed
+and, where a job has keyed state, that state; a restart resumes after the last
+committed batch. A batch replayed after a crash recomputes from the same state
+and writes the same rows to the same place, or finds its version of the tables
+already published: nothing is applied twice.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from orderlens.functions.times import local_date
 from orderlens.operators import documents as docs
@@ -26,11 +25,19 @@ from orderlens.operators import maintain as mt
 from orderlens.operators import normalize as nz
 from orderlens.operators.scope import DEFAULT_ZONE
 from orderlens.plans import loads, runs
+from orderlens.session import new_run_dir
 from orderlens.sources import headers as hd
+from orderlens.sources.files import exists
 from orderlens.sources.schemas import schema_of
-from orderlens.sources.tables import OrderTables, table_path
+from orderlens.sources.tables import table_path
+from orderlens.sources.versions import TableStore
 
-_LOG_SCHEMA = "path STRING, batch_id BIGINT"
+_STORE = "spark.sql.streaming.stateStore"
+_DISK_STATE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",  # reserves megabytes for each partition
+}
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
@@ -49,38 +56,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state in RocksDB, so it may outgrow the memory of the executors."""
+    before = {name: spark.conf.get(name, None) for name in _DISK_STATE}
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-class BatchLog:
-    """Which folder each committed micro-batch published, keyed by batch id."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = f"{self.root}/_batches"
-
-    def entries(self) -> DataFrame:
-        return read_or_empty(self.spark, self.log, _LOG_SCHEMA)
-
-    def latest_before(self, batch_id: int | None = None) -> str | None:
-        """The folder of the newest batch before ``batch_id`` (any batch when None)."""
-        log = self.entries()
-        if batch_id is not None:
-            log = log.filter(F.col("batch_id") < batch_id)
-        row = log.orderBy(F.col("batch_id").desc()).select("path").limit(1).collect()
-        return row[0]["path"] if row else None
-
-    def new_folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-
-    def publish(self, batch_id: int, folder: str) -> None:
-        (self.spark.createDataFrame([(folder, batch_id)], _LOG_SCHEMA).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.log))
+        for name, value in _DISK_STATE.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -93,114 +79,139 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 # --- The load as a stream -------------------------------------------------------------
 
-def order_feed_loader(spark: SparkSession, initial_root: str, out_root: str,
-                      profiles: DataFrame | None, loaded_at: datetime) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler loading each micro-batch of landings into a new table version.
+def order_feed_loader(store: TableStore, profiles: DataFrame | None, loaded_at: datetime) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler loading each micro-batch of landings into the store.
 
-    The batches form one series of loads: whatever their sizes and order, the last version equals
-    one batch load of the whole feed into the tables of ``initial_root``, which must not change
-    while the stream lives.
+    A batch writes only the months of its orders. The batches form one series of loads: whatever
+    their sizes and order, the last version equals one load of the whole feed into the tables the
+    store held before the stream. No other load may use the store while the stream lives.
     """
-    log = BatchLog(spark, out_root)
+    spark = store.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = log.latest_before(batch_id)
-        before = OrderTables.read(spark, initial_root)
-        stored = OrderTables.read(spark, f"{previous}/tables") if previous else before
-        folder = log.new_folder(batch_id)
+        notes = store.version().notes
+        if batch_id <= int(notes.get("batch", -1)):
+            return
+        start = notes.get("start", str(store.version().number))
+        folder = new_run_dir(spark, f"stream-batch-{batch_id}")
         with runs.recorded(spark, folder, "stream") as settle:
             landings = loads.prepare_landings(spark, batch, folder)
-            result = loads.load_landings(spark, landings, stored, profiles, folder, loaded_at,
-                                         series=loads.Series.read(spark, before, previous))
-            settle(loads.load_outcomes(landings, result.chosen))
-        log.publish(batch_id, folder)
+            series = loads.Series.read(spark, store.tables(store.version(int(start))), notes.get("series"))
+            _, chosen = loads.load_into_store(store, landings, profiles, folder, loaded_at, series=series,
+                                              notes={"batch": str(batch_id), "start": start, "series": folder})
+            settle(loads.load_outcomes(landings, chosen))
 
     return handle
 
 
-def stream_order_feed(spark: SparkSession, feed: DataFrame, initial_root: str, out_root: str,
-                      checkpoint: str, profiles: DataFrame | None, loaded_at: datetime) -> str | None:
-    """Loads a stream of landings until none are left; returns the folder of the last version."""
-    run_available(feed, order_feed_loader(spark, initial_root, out_root, profiles, loaded_at), checkpoint)
-    return BatchLog(spark, out_root).latest_before()
+# --- The backlog fed by listing pages -------------------------------------------------
 
+NOT_STREAMED = -1
 
-# --- The backlog fed by listing pages -------------------------------------------------
 
-def _added_schema() -> StructType:
+def _backlog_schema() -> StructType:
     """Backlog rows plus the batch that added them."""
     return StructType(schema_of("order_queue").fields + StructType.fromDDL("batch_id BIGINT").fields)
 
 
-def header_enqueuer(spark: SparkSession, backlog: DataFrame, out_root: str,
-                    queued_at: datetime) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler adding unseen listed ids to the backlog.
+def start_backlog(backlog: DataFrame, folder: str) -> None:
+    """A backlog table in ``folder`` that streams can append to, with the entries queued so far."""
+    (backlog.withColumn("batch_id", F.lit(NOT_STREAMED)).write.partitionBy("batch_id")
+     .parquet(table_path(folder, "order_queue")))
+
+
+def header_enqueuer(spark: SparkSession, folder: str, queued_at: datetime) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler appending unseen listed ids to the backlog table in ``folder``.
 
     Batch ``n`` writes its additions to partition ``batch_id=n`` with a
-    dynamic overwrite and compares only with the backlog and partitions
-    before ``n``, so a replay rewrites the same rows in the same place.
+    dynamic overwrite and compares only with the partitions before ``n``, so
+    a replay rewrites the same rows in the same place.
     """
-    added_path = f"{out_root.rstrip('/')}/added"
+    path = table_path(folder, "order_queue")
 
     def handle(pages: DataFrame, batch_id: int) -> None:
-        headers = hd.read_order_headers(pages)
-        earlier = read_or_empty(spark, added_path, _added_schema())
-        seen = backlog.select("order_id").unionByName(
-            earlier.filter(F.col("batch_id") < batch_id).select("order_id"))
+        headers = hd.read_order_headers(pages, as_given=True)
+        seen = spark.read.schema(_backlog_schema()).parquet(path).filter(F.col("batch_id") < batch_id)
         rows = mt.new_backlog_rows(headers, seen, queued_at).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(added_path))
+         .partitionBy("batch_id").parquet(path))
 
     return handle
 
 
-def added_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_or_empty(spark, f"{out_root.rstrip('/')}/added", _added_schema())
+def added_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = spark.read.schema(_backlog_schema()).parquet(table_path(folder, "order_queue"))
+    return rows.filter(F.col("batch_id") > NOT_STREAMED)
 
 
 # --- Daily sales kept current ---------------------------------------------------------
 
-_STATE_SCHEMA = ("order_id STRING, version STRUCT<has_version: BOOLEAN, version_ts: TIMESTAMP_NTZ, "
-                 "fetched_at: TIMESTAMP_NTZ, landing_id: BIGINT>, day DATE, total BIGINT, kept BOOLEAN")
+_ORDER = "order_id STRING, version LONG, fetched LONG, landing LONG, day INT, total LONG, has_total BOOLEAN, kept BOOLEAN"
+_STATE = _ORDER.removeprefix("order_id STRING, ")
+_CHANGE = "day INT, orders LONG, revenue LONG, totals LONG"
+_OLDEST = -(1 << 62)
 
 
-def batch_order_days(landings: DataFrame, channel: str, tz: str) -> DataFrame:
-    """Per order in a batch: its newest valid landing's day, total and whether it counts."""
-    valid = docs.valid_landings(docs.parse_landings(docs.distinct_landings(landings)))
+def order_days(landings: DataFrame, channel: str, tz: str) -> DataFrame:
+    """Per valid landing: its version, and the day and total it counts with. No value is null."""
+    valid = docs.valid_landings(docs.parse_landings(landings))
     created = nz.order_rows(valid, "landing_id", "fetched_at")
     kept = F.coalesce((F.col("sales_channel") == F.lit(channel)) & F.col("creation_ts").isNotNull(), F.lit(False))
-    rows = created.select(
-        "order_id",
-        F.struct(F.col("last_change_ts").isNotNull().alias("has_version"),
-                 F.col("last_change_ts").alias("version_ts"), "fetched_at", "landing_id").alias("version"),
-        F.struct(local_date("creation_ts", tz).alias("day"), F.col("total_value").alias("total"),
-                 kept.alias("kept")).alias("a"))
-    return rows.groupBy("order_id").agg(F.max_by("a", "version").alias("a"), F.max("version").alias("version")).select(
-        "order_id", "version", "a.day", "a.total", "a.kept")
-
-
-def daily_sales_updater(spark: SparkSession, out_root: str, channel: str = "1",
-                        tz: str = DEFAULT_ZONE) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` handler folding a batch into per-order state, then re-deriving daily sales.
-
-    The state holds one row per order at its newest version, so a late older
-    version changes nothing and a newer one moves the order between days.
+
+    def micros(ts: str) -> Column:
+        return F.coalesce(F.unix_micros(F.col(ts).cast("timestamp")), F.lit(_OLDEST))
+
+    return created.select(
+        "order_id", micros("last_change_ts").alias("version"), micros("fetched_at").alias("fetched"),
+        F.coalesce("landing_id", F.lit(_OLDEST)).alias("landing"),
+        F.coalesce(F.unix_date(local_date("creation_ts", tz)), F.lit(0)).alias("day"),
+        F.coalesce("total_value", F.lit(0)).cast("long").alias("total"), F.col("total_value").isNotNull().alias("has_total"), kept.alias("kept"))
+
+
+def newest_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each order's newest row of a frame, so an order landed over and over sends few to its state."""
+    for frame in frames:
+        yield frame.sort_values(["version", "fetched", "landing"]).drop_duplicates("order_id", keep="last")
+
+
+def replace_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an order's newest version; what it counted before leaves its day, what it counts now enters."""
+    before = tuple(state.get) if state.exists else None
+    best = before
+    for frame in frames:
+        newest = max(frame.drop(columns="order_id").itertuples(index=False, name=None))
+        if best is None or newest[:3] > best[:3]:
+            best = newest
+    if best == before:
+        return
+    state.update(tuple(value.item() if hasattr(value, "item") else value for value in best))
+    counted = [(day, sign, sign * total, sign * int(has_total)) for sign, row in ((-1, before), (1, best)) if row
+               for day, total, has_total, kept in [row[3:]] if kept]
+    yield pd.DataFrame(counted, columns=["day", "orders", "revenue", "totals"])
+
+
+def update_daily_sales(spark: SparkSession, feed: DataFrame, folder: str, channel: str = "1", tz: str = DEFAULT_ZONE) -> None:
+    """Fold the landings that have arrived into the daily sales in ``folder``.
+
+    Spark's state holds one row per order. A batch reads and changes the state of its own orders
+    only, and writes what it changes per day; a late older version changes nothing.
     """
-    log = BatchLog(spark, out_root)
-
-    def handle(landings: DataFrame, batch_id: int) -> None:
-        previous = log.latest_before(batch_id)
-        state = read_or_empty(spark, f"{previous}/state", _STATE_SCHEMA) if previous else \
-            spark.createDataFrame([], _STATE_SCHEMA)
-        fresh = batch_order_days(landings, channel, tz)
-        newer = fresh.join(state.select("order_id", F.col("version").alias("_old")), "order_id", "left").filter(
-            F.col("_old").isNull() | (F.col("version") > F.col("_old"))).drop("_old")
-        merged = state.join(newer.select("order_id"), "order_id", "left_anti").unionByName(newer)
-        folder = log.new_folder(batch_id)
-        merged.write.parquet(f"{folder}/state")
-        daily = (spark.read.parquet(f"{folder}/state").filter(F.col("kept"))
-                 .groupBy("day").agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")))
-        daily.write.parquet(f"{folder}/daily")
-        log.publish(batch_id, folder)
+    changes = (order_days(feed, channel, tz).mapInPandas(newest_rows, _ORDER).groupBy("order_id")
+               .applyInPandasWithState(replace_order, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout))
 
-    return handle
+    def save(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("day").agg(*[F.sum(name).alias(name) for name in ("orders", "revenue", "totals")])
+        sums.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch_id}")
+
+    with state_on_disk(spark):
+        run_available(changes, save, f"{folder}/checkpoint", "update")
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per day so far; the revenue of a day whose orders all lack a total is null."""
+    if not exists(spark, f"{folder}/changes"):
+        return spark.createDataFrame([], "day DATE, orders BIGINT, revenue BIGINT")
+    sums = spark.read.schema(_CHANGE).parquet(f"{folder}/changes").groupBy("day").agg(
+        *[F.sum(name).alias(name) for name in ("orders", "revenue", "totals")])
+    return sums.filter("orders > 0").select(
+        F.date_from_unix_date("day").alias("day"), "orders", F.when(F.col("totals") > 0, F.col("revenue")).alias("revenue"))

@@ -7,12 +7,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.plans import loads
+from orderlens.operators import maintain
+from orderlens.plans import jobs, loads, reference_sql
 from orderlens.sources.schemas import STORED_TABLES
 from orderlens.sources.tables import OrderTables, read_table
 from orderlens.streaming import feeds
 from tests.conftest import data_dir
-from tests.oracle import sort_key
+from tests.oracle import run_sql, same_rows, sort_key
 
 NOW = datetime(2027, 1, 1)
 
@@ -71,8 +72,9 @@ def test_restarted_stream_equals_one_batch_load(spark, first_load):
     for i, (lo, hi) in enumerate(ranges):
         part = feed.filter((F.col("landing_id") >= lo) & (F.col("landing_id") < hi))
         part.coalesce(1).write.parquet(f"{landing}/tmp-{i}")
-    out = tempfile.mkdtemp(prefix="stream-")
-    profiles = read_table(spark, root, "profile_directory")
+    store = loads.store_from_tables(spark, root, tempfile.mkdtemp(prefix="stream-"))
+    days = tempfile.mkdtemp(prefix="days-")
+    load = feeds.order_feed_loader(store, read_table(spark, root, "profile_directory"), NOW)
 
     def publish(i):
         src = f"{landing}/tmp-{i}"
@@ -83,12 +85,30 @@ def test_restarted_stream_equals_one_batch_load(spark, first_load):
         return (spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
                 .option("pathGlobFilter", "order_feed-*.parquet").parquet(landing))
 
+    def run():
+        feeds.run_available(stream(), load, f"{store.root}/checkpoint")
+        feeds.update_daily_sales(spark, stream(), days)
+
     publish(0)
     publish(1)
-    feeds.stream_order_feed(spark, stream(), root, f"{out}/versions", f"{out}/checkpoint", profiles, NOW)
+    run()
     publish(2)
-    last = feeds.stream_order_feed(spark, stream(), root, f"{out}/versions", f"{out}/checkpoint", profiles, NOW)
+    run()
+    assert (store.version().number, store.version().notes["batch"]) == (4, "2")
     for name in STORED_TABLES:
-        assert table_rows(spark, f"{last}/tables", name) == table_rows(spark, tables, name), name
-    log = feeds.BatchLog(spark, f"{out}/versions").entries().count()
-    assert log == 3
+        streamed = sorted((tuple(r) for r in store.read(name).drop("created_month").collect()), key=sort_key)
+        assert streamed == table_rows(spark, tables, name), name
+    load(feed, 2)  # a replay of a published batch
+    assert store.version().number == 4
+    expected = run_sql(reference_sql("stream_daily_sales"), root)
+    assert same_rows([tuple(r) for r in feeds.daily_sales(spark, days).collect()], expected)
+
+
+def test_streamed_backlog_entries_can_be_settled(spark):
+    added = jobs.stream_enqueue_headers(spark, data_dir("odd"))
+    folder = added.inputFiles()[0].split("/order_queue.parquet/")[0]
+    backlog = read_table(spark, folder, "order_queue")
+    streamed = added.select("order_id").join(backlog, "order_id")
+    assert streamed.count() == added.count() and backlog.count() == added.count() + read_table(spark, data_dir("odd"), "order_queue").count()
+    outcomes, left = maintain.settle(backlog, maintain.pick_backlog(streamed.select(*backlog.columns), limit=None), streamed, NOW)
+    assert outcomes.filter("outcome = 'loaded'").count() == added.count() == backlog.count() - left.count()

@@ -29,7 +29,7 @@ def files_of(store, version, name):
 
 @pytest.fixture(scope="module")
 def store(spark):
-    return store_loads.store_from_tables(spark, data_dir("odd"), tempfile.mkdtemp(prefix="store-"))
+    return loads.store_from_tables(spark, data_dir("odd"), tempfile.mkdtemp(prefix="store-"))
 
 
 def test_one_order_load_writes_only_its_months(spark, store):
@@ -76,7 +76,7 @@ def test_failed_load_changes_nothing_and_is_recorded(spark, store, monkeypatch):
 
 
 def test_purge_leaves_months_of_the_channel_alone(spark):
-    store = store_loads.store_from_tables(spark, data_dir("odd"), tempfile.mkdtemp(prefix="store-"))
+    store = loads.store_from_tables(spark, data_dir("odd"), tempfile.mkdtemp(prefix="store-"))
     after = store_loads.purge_store(store)
     assert after.rewritten(store.version(1), "shop_orders")
     assert store.read("shop_orders", after).filter("sales_channel is distinct from '1'").count() == 0
