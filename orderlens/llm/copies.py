@@ -21,15 +21,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.texts import read_documents
 from orderlens.session import new_run_dir
-from orderlens.streaming.feeds import run_available, stream_table
+from orderlens.streaming.feeds import run_available, state_on_disk, stream_table
 
 SPACES = " \t\n\v\f\r"
 HOT_GROUPS = 10000
-STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # reserves megabytes for each partition
-}
 
 Digest = Callable[[Column], Column]
 
@@ -62,18 +57,12 @@ def stream_groups(spark: SparkSession, stream: DataFrame, folder: str, digest: D
     continues where it stopped.
     """
     rows = keyed(stream, digest, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    before = {name: spark.conf.get(name, None) for name in STATE}
 
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    try:
-        for name, value in STATE.items():
-            spark.conf.set(name, value)
+    with state_on_disk(spark):
         run_available(group_of(rows, "digest"), save, f"{folder}/checkpoint", "update")
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     changes = spark.read.schema(
         "digest BINARY, group_size LONG, kept STRUCT<n_chars: INT, minus_id: LONG, file: STRING, row: LONG>, batch INT",
     ).parquet(f"{folder}/groups")
