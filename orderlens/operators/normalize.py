@@ -109,6 +109,8 @@ def order_rows(docs: DataFrame, *keep: str) -> DataFrame:
         _text(mk["utmiPart"]).alias("utmi_part"),
         _text(mk["coupon"]).alias("coupon"),
         _text(_doc()["currencyCode"]).alias("currency"),
+        _text(_doc()["shippingData"]["address"]["city"]).alias("delivery_city"),
+        _text(_doc()["shippingData"]["address"]["state"]).alias("delivery_state"),
     )
 
 

@@ -26,11 +26,12 @@ from orderlens.operators import customers as cu
 from orderlens.operators import documents as docs
 from orderlens.operators import maintain as mt
 from orderlens.operators import normalize as nz
+from orderlens.operators.originals import kept_documents
 from orderlens.session import new_run_dir
 from orderlens.sources.schemas import schema_of
 from orderlens.sources.store import write_tables
 from orderlens.sources.tables import OrderTables
-from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months, with_months
+from orderlens.sources.versions import BY_MONTH, DOCUMENTS, TableStore, Version, in_months, with_months
 
 LOADED = "loaded"
 STALE = "stale"
@@ -43,11 +44,14 @@ def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def prepare_landings(spark: SparkSession, feed: DataFrame, run_dir: str) -> DataFrame:
-    """Parse every distinct landing once; writes ``landings`` and ``quarantine``."""
+def prepare_landings(spark: SparkSession, feed: DataFrame, run_dir: str, keep_bodies: bool = False) -> DataFrame:
+    """Parse every distinct landing once; writes ``landings`` and ``quarantine``.
+
+    The body stays with rejected landings, and with all if ``keep_bodies``.
+    """
     parsed = docs.parse_landings(docs.distinct_landings(feed))
     kept = parsed.select("landing_id", "order_id", "fetched_at", "version_ts", "reason", "doc",
-                         F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
+                         F.when(F.col("reason").isNotNull() | F.lit(keep_bodies), F.col("body")).alias("body"))
     landings = stage(spark, kept, f"{run_dir}/landings")
     docs.quarantine(landings).write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
     return landings
@@ -248,6 +252,9 @@ def load_into_store(store: TableStore, landings: DataFrame, profiles: DataFrame
     touched = stored.replace(**{name: getattr(stored, name).filter(in_months(months)) for name in BY_MONTH})
     extended = series.extended(valid, chosen).written(spark, run_dir) if series else Series(touched).extended(valid, chosen)
     tables, clashes = build_tables(spark, chosen, touched, extended, profiles, loaded_at, run_dir)
+    if DOCUMENTS in before.folders:
+        fresh = kept_documents(chosen.filter("wins").select("order_id", "body", created_month_of_document().alias("created_month")), "created_month")
+        tables[DOCUMENTS] = mt.replace_children(store.read(DOCUMENTS, before).filter(in_months(months)), fresh, chosen.filter("wins"))
     version = store.publish(before, tables, months, notes)
     clashes.write.mode("errorifexists").parquet(f"{run_dir}/email_clashes")
     return version, chosen

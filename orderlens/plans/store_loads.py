@@ -20,14 +20,14 @@ from orderlens.sources.files import exists
 from orderlens.sources.headers import created_between, date_bounds, read_order_headers
 from orderlens.sources.live import fetch_documents, read_live_pages
 from orderlens.sources.tables import read_table, table_path
-from orderlens.sources.versions import BY_MONTH, TableStore, Version, in_months
+from orderlens.sources.versions import BY_MONTH, DOCUMENTS, TableStore, Version, in_months
 
 
 def load_feed(store: TableStore, feed: DataFrame, profiles: DataFrame | None, now: datetime) -> tuple[Version, DataFrame]:
     """Load landed documents into the store: its new version, and the outcome of each order."""
     run = new_run_dir(store.spark, "store-load")
     with runs.recorded(store.spark, run, "feed") as settle:
-        landings = loads.prepare_landings(store.spark, feed, run)
+        landings = loads.prepare_landings(store.spark, feed, run, DOCUMENTS in store.version().folders)
         version, chosen = loads.load_into_store(store, landings, profiles, run, now)
         outcomes = loads.stage(store.spark, loads.load_outcomes(landings, chosen), f"{run}/outcomes")
         settle(outcomes)
@@ -73,7 +73,7 @@ def ingest_range(store: TableStore, listing: str, documents: str, profiles: Data
         pages = landed(spark, "header_pages", lambda: read_live_pages(spark, start, end, listing, channel), run, earlier)
         headers = created_between(read_order_headers(pages), start, end).select("order_id")
         fetched = landed(spark, "order_feed", lambda: fetch_documents(headers, documents), run, earlier)
-        landings = loads.prepare_landings(spark, fetched.filter(F.col("body").isNotNull()), run)
+        landings = loads.prepare_landings(spark, fetched.filter(F.col("body").isNotNull()), run, DOCUMENTS in store.version().folders)
         version, chosen = loads.load_into_store(store, landings, profiles, run, now)
         outcome = F.when(F.col("wins"), F.lit(loads.LOADED)).when(~F.col("wins"), F.lit(loads.STALE)).otherwise(F.lit("missing"))
         totals = store.read("shop_orders", version).select("order_id", "total_value")

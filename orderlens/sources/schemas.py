@@ -65,7 +65,7 @@ discounts_value BIGINT, tax_value BIGINT, rounding_value BIGINT, sales_channel S
 affiliate_id STRING, affiliate_name STRING, origin STRING, source STRING, device STRING,
 user_agent STRING, utm_source STRING, utm_medium STRING, utm_campaign STRING, utm_term STRING,
 utm_content STRING, utmi_cp STRING, utmi_part STRING, coupon STRING, currency STRING,
-customer_id STRING, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ
+delivery_city STRING, delivery_state STRING, customer_id STRING, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ
 """
 
 ORDER_LINES_DDL = """
@@ -122,6 +122,10 @@ last_change_ts TIMESTAMP_NTZ, processing_status STRING, attempts INT, last_error
 created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ
 """
 
+ORDER_ORIGINALS_DDL = "order_id STRING, body STRING"
+
+ORDER_DOCUMENTS_DDL = "order_id STRING, document VARIANT"
+
 QUARANTINE_DDL = "landing_id BIGINT, order_id STRING, fetched_at TIMESTAMP_NTZ, reason STRING, body STRING"
 
 LOAD_RUNS_DDL = """
@@ -146,6 +150,8 @@ TABLE_DDL = {
     "order_feed": ORDER_FEED_DDL,
     "header_pages": HEADER_PAGES_DDL,
     "profile_directory": PROFILE_DIRECTORY_DDL,
+    "order_originals": ORDER_ORIGINALS_DDL,
+    "order_documents": ORDER_DOCUMENTS_DDL,
     "quarantine": QUARANTINE_DDL,
     "load_runs": LOAD_RUNS_DDL,
     "load_attempts": LOAD_ATTEMPTS_DDL,

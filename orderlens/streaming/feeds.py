@@ -30,7 +30,7 @@ from orderlens.sources import headers as hd
 from orderlens.sources.files import exists
 from orderlens.sources.schemas import schema_of
 from orderlens.sources.tables import table_path
-from orderlens.sources.versions import TableStore
+from orderlens.sources.versions import DOCUMENTS, TableStore
 
 _STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
@@ -95,7 +95,7 @@ def order_feed_loader(store: TableStore, profiles: DataFrame | None, loaded_at:
         start = notes.get("start", str(store.version().number))
         folder = new_run_dir(spark, f"stream-batch-{batch_id}")
         with runs.recorded(spark, folder, "stream") as settle:
-            landings = loads.prepare_landings(spark, batch, folder)
+            landings = loads.prepare_landings(spark, batch, folder, DOCUMENTS in store.version().folders)
             series = loads.Series.read(spark, store.tables(store.version(int(start))), notes.get("series"))
             _, chosen = loads.load_into_store(store, landings, profiles, folder, loaded_at, series=series,
                                               notes={"batch": str(batch_id), "start": start, "series": folder})
