@@ -126,6 +126,8 @@ ORDER_ORIGINALS_DDL = "order_id STRING, body STRING"
 
 ORDER_DOCUMENTS_DDL = "order_id STRING, document VARIANT"
 
+DAILY_FIGURES_DDL = "day DATE, orders BIGINT, revenue BIGINT, customers BIGINT, new_customers BIGINT"
+
 QUARANTINE_DDL = "landing_id BIGINT, order_id STRING, fetched_at TIMESTAMP_NTZ, reason STRING, body STRING"
 
 LOAD_RUNS_DDL = """
@@ -152,6 +154,7 @@ TABLE_DDL = {
     "profile_directory": PROFILE_DIRECTORY_DDL,
     "order_originals": ORDER_ORIGINALS_DDL,
     "order_documents": ORDER_DOCUMENTS_DDL,
+    "daily_figures": DAILY_FIGURES_DDL,
     "quarantine": QUARANTINE_DDL,
     "load_runs": LOAD_RUNS_DDL,
     "load_attempts": LOAD_ATTEMPTS_DDL,
