@@ -127,12 +127,15 @@ def parser(samples: tuple[tuple[str, bytes], ...]) -> Parser:
 
 
 def sample_languages(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS) -> tuple[tuple[str, bytes], ...]:
-    """Folded sample text of each language in ``lang``: excerpts of ``chars`` characters from up to
-    ``docs`` documents, chosen by a hash of their ids. No more than that reaches the driver."""
+    """Folded sample text of each language in ``lang``: an excerpt of ``chars`` characters from each of
+    up to ``docs`` documents. A hash of the id chooses the documents and the place of the excerpt, so
+    openings that texts share don't stand for their language. No more than that reaches the driver."""
     usable = labelled.where("lang is not null and length(trim(text)) > 0")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs)
-    rows = usable.select("doc_id", F.substring("text", 1, chars).alias("text")).join(
+    spare = F.greatest(F.char_length("text") - chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("place")), spare) + 1).cast("int")
+    rows = usable.select("doc_id", F.substring("text", start, F.lit(chars)).alias("text")).join(
         F.broadcast(chosen.select("lang", "doc_id")), "doc_id").collect()
     texts: dict[str, list] = {}
     for r in sorted(rows, key=lambda r: (r["lang"], r["doc_id"])):
@@ -148,7 +151,8 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...])
     """Add lang_pred, score and symbols_per_phrase to the documents, in place of columns of these names.
 
     ``score`` sets the best language's phrases against the others'. Null texts and texts without
-    letters, and all texts if there are no samples, get ``und`` and score 0.
+    letters, and all texts if there are no samples, get ``und`` and score 0. Columns of any other name
+    pass through.
     """
     added = {"lang_pred": "string", "score": "double", "symbols_per_phrase": "double"}
     docs = docs.drop(*added)
@@ -164,12 +168,12 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, bytes], ...])
             best = bits.argmin(axis=1)
             least = bits[np.arange(len(best)), best]
             share = 1 / np.exp2((least[:, None] - bits) / 8).sum(axis=1)
-            yield pa.RecordBatch.from_pydict({
-                **{name: batch[name] for name in batch.schema.names[:-1]}, "lang_pred": pa.array(names[np.where(readable, best, -1)], pa.string()),
-                "score": np.where(readable, share, 0.0),
-                "symbols_per_phrase": np.where(readable, np.diff(offsets) * tool.bits[best] / np.maximum(least, 1), 0.0)})
+            fit = np.diff(offsets) * tool.bits[best] / np.maximum(least, 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(names[np.where(readable, best, -1)], pa.string()),
+                 pa.array(np.where(readable, share, 0.0)), pa.array(np.where(readable, fit, 0.0))], schema.names)
 
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable " + max(docs.columns, key=len))  # no column has this name
     if not samples:
         return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("symbols_per_phrase"))
     return docs.select("*", readable).mapInArrow(run, schema)

@@ -35,8 +35,9 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     low, high = int(min_sites * (1 - error)), min_sites * (1 + error) + 1
     sure = found.where(F.col("sites") > high).select("line_hash", "first_doc")
     near = found.where(F.col("sites").between(low, high)).select("line_hash", "first_doc")
-    exact = (lines.join(near, "line_hash").groupBy("line_hash", "first_doc", "site").agg(F.count("site").alias("seen"))
-             .where("seen > 0").groupBy("line_hash", "first_doc").count().where(F.col("count") >= min_sites))
+    # Sites come before the join, so a line that few sites repeat very often stays small.
+    exact = (lines.where("site is not null").select("line_hash", "site").distinct().join(near, "line_hash")
+             .groupBy("line_hash", "first_doc").count().where(F.col("count") >= min_sites))
     return sure.unionByName(exact.select("line_hash", "first_doc"))
 
 
@@ -45,7 +46,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
 
     The site is the column ``source``. Lines of fewer than ``min_words`` words are never
     boilerplate. Documents with null text or null id stay unchanged; rows that share an id are
-    judged as one document.
+    judged as one document. Columns of any other name pass through.
     """
     spark = docs.sparkSession
     run = new_run_dir(spark, "lines")
@@ -56,16 +57,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     lines = spark.read.parquet(f"{run}/lines")
     boilerplate_lines(lines, min_sites).write.parquet(f"{run}/boilerplate")
     drop = (lines.join(spark.read.parquet(f"{run}/boilerplate"), "line_hash").where(F.col("doc_id") != F.col("first_doc"))
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_hash").alias("_drop")))
-    listed = docs.drop("lines_removed").join(drop, F.col("doc_id") == F.col("_id"), "left")
-    parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda x: ~(F.array_contains("_drop", line_key(x)) & x.rlike(several)))
-    cleaned = listed.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept)).withColumn("_text", F.array_join("_kept", "\n"))
-    apply = F.col("_text").rlike(r"\S")
-    return cleaned.withColumns({
-        "lines_removed": F.when(apply, F.size(parts) - F.size("_kept")).otherwise(0),
-        "text": F.when(apply, F.col("_text")).otherwise(F.col("text")),
-    }).drop("_id", "_drop", "_kept", "_text")
+            .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_hash").alias("drop")))
+    docs = docs.drop("lines_removed")
+    listed = docs.select(F.struct("*").alias("row")).join(drop, F.col("row.doc_id") == F.col("id"), "left")
+    parts = F.split("row.text", "\n")
+    kept = F.filter(parts, lambda x: ~(F.array_contains("drop", line_key(x)) & x.rlike(several)))
+    cleaned = listed.withColumn("kept", F.when(F.col("drop").isNotNull(), kept)).withColumn("text", F.array_join("kept", "\n"))
+    apply = F.col("text").rlike(r"\S")
+    text = F.when(apply, F.col("text")).otherwise(F.col("row.text")).alias("text")
+    return cleaned.select(*[text if name == "text" else F.col("row")[name].alias(name) for name in docs.columns],
+                          F.when(apply, F.size(parts) - F.size("kept")).otherwise(0).alias("lines_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

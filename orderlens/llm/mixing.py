@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_
     """doc_id, size in words, source_size, target, and ``pieces`` of each document in the mix.
 
     A piece is a run of the document's words in one block: shard, block, shuffle_key, first_word
-    and n_words. Documents outside the mix have none. Null texts have no words; a null source
+    and n_words. Documents outside the mix have none. One document of each source ``leads`` it. Null texts have no words; a null source
     is a source of its own, the last. The driver holds one row for each source, nothing else.
     """
     spark = docs.sparkSession
@@ -106,7 +106,8 @@ def mix_sources(docs: DataFrame, shards: int = SHARDS, block_words: int = BLOCK_
 
         return F.transform(F.sequence(F.floor(low / width), F.floor((high - 1) / width)), piece)
 
-    return placed.select("doc_id", "size", "source_size", "target", F.flatten(F.transform(passes, cut)).alias("pieces"))
+    return placed.select("doc_id", "size", "source_size", "target", F.flatten(F.transform(passes, cut)).alias("pieces"),
+                         ((F.col("_from") == 0) & (F.col("size") > 0)).alias("leads"))
 
 
 def words_taken() -> F.Column:
@@ -114,12 +115,17 @@ def words_taken() -> F.Column:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents: each one repeated as often as the mix takes it, to the nearest whole."""
-    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.sum(words_taken()).alias("_taken"), F.sum("size").alias("_size"))
-              .withColumn("_copies", F.round(F.try_divide("_taken", "_size")).cast("int")).where("_copies > 0"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    """The mix as documents: each one repeated as often as the mix takes it, to the nearest whole.
+
+    A source's leading document stays in any case, so no source with words vanishes because its
+    documents are longer than its target. Columns of any name pass through.
+    """
+    whole = F.greatest(F.round(F.try_divide("taken", "size")).cast("int"), F.col("leads").cast("int"))
+    copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("id"))
+              .agg(F.sum(words_taken()).alias("taken"), F.sum("size").alias("size"), F.max("leads").alias("leads"))
+              .select("id", whole.alias("copies")).where("copies > 0"))
+    return docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id"))).select(
+        "row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
