@@ -11,6 +11,11 @@ share one of those, so no link is lost. Within a block, a document first takes a
 partners along, and those search no more; links found that way join large groups of near copies.
 A second pass, with finer groups of shingles, looks for links between documents that are still
 apart. Its trees keep each large group in boxes of its own, which the group's members skip.
+
+In a similar pair the smaller document has the rarest common shingle among its very first ones: it
+leads there. Two templates that are a little less alike than asked have too many shingles of their own
+for that, so their copies never meet, however many there are. Blocks of many documents are searched
+in parts, by several tasks.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ COARSE_COUNT = np.uint32
 FINE_COUNT = np.uint16  # enough for any text: the longest that fit a row have 2**16 fine groups of some 16,000 members
 MARKS = 1 << 20
 COUNTERS = 1 << 16
+PART = 1 << 15  # documents of a block in one part
 LEAF = 32
 FAN = 8
 
@@ -108,21 +114,23 @@ def profile(docs: DataFrame, width: int, percent: int) -> DataFrame:
 class CountTree:
     """An R-tree over points of counts: boxes of up to LEAF points, packed by size and largest spread.
 
-    Points of a label that more than LEAF points have are packed apart from the others.
+    Points of a label that more than LEAF points have are packed apart from the others. The smaller of
+    two partners must be one of the ``leads``.
     """
 
-    def __init__(self, points: np.ndarray, n: np.ndarray, labels: np.ndarray):
+    def __init__(self, points: np.ndarray, n: np.ndarray, labels: np.ndarray, leads: np.ndarray | None = None):
         self.points, self.n, self.labels = points, n, labels
+        self.leads = np.ones(len(n), bool) if leads is None else leads
         _, label, count = np.unique(labels, return_inverse=True, return_counts=True)
         group = np.where(count > LEAF, np.arange(len(count)), -1)[label]
         order = np.argsort(group, kind="stable")
         parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
         self.leaves = [leaf for part in parts for leaf in self._pack(part)]
         self.levels = [tuple(np.array(x) for x in zip(*(
-            (points[x].max(0), n[x].min(), labels[x].min(), labels[x].max()) for x in self.leaves)))]
+            (points[x].max(0), n[x].min(), labels[x].min(), labels[x].max(), self.leads[x].max()) for x in self.leaves)))]
         while len(self.levels[-1][1]) > FAN:
             cuts = np.arange(0, len(self.levels[-1][1]), FAN)
-            kinds = (np.maximum, np.minimum, np.minimum, np.maximum)
+            kinds = (np.maximum, np.minimum, np.minimum, np.maximum, np.maximum)
             self.levels.append(tuple(kind.reduceat(x, cuts) for kind, x in zip(kinds, self.levels[-1])))
 
     def _pack(self, rows: np.ndarray) -> Iterator[np.ndarray]:
@@ -140,8 +148,8 @@ class CountTree:
         point, size, label = self.points[i], self.n[i], self.labels[i]
         nodes = np.arange(len(self.levels[-1][1]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            top, least, low, high = self.levels[depth]
-            nodes = nodes[(low[nodes] != label) | (high[nodes] != label)]
+            top, least, low, high, led = self.levels[depth]
+            nodes = nodes[((low[nodes] != label) | (high[nodes] != label)) & (led[nodes] | self.leads[i])]
             nodes = nodes[enough(np.minimum(top[nodes], point).sum(1), least[nodes] + size, percent)]
             if depth:
                 nodes = (nodes[:, None] * FAN + np.arange(FAN)).ravel()
@@ -149,7 +157,8 @@ class CountTree:
         if not len(nodes):
             return nodes
         rows = np.concatenate([self.leaves[x] for x in nodes])
-        rows = rows[self.labels[rows] != label]
+        smaller = (self.n[rows] < size) | ((self.n[rows] == size) & (rows < i))
+        rows = rows[(self.labels[rows] != label) & np.where(smaller, self.leads[rows], self.leads[i])]
         return rows[enough(np.minimum(self.points[rows], point).sum(1), self.n[rows] + size, percent)]
 
 
@@ -163,13 +172,15 @@ def enough(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     return (100 + percent) * shared >= percent * sizes
 
 
-def block_pairs(ids: np.ndarray, n: np.ndarray, points: np.ndarray, labels: np.ndarray, percent: int, every: bool) -> Iterator[np.ndarray]:
+def block_pairs(ids: np.ndarray, n: np.ndarray, points: np.ndarray, labels: np.ndarray, percent: int, every: bool,
+                leads: np.ndarray | None = None) -> Iterator[np.ndarray]:
     """Pairs of ids in one block that may be linked and have different labels.
 
     With ``every`` all of them. Else enough to give each document that has a partner one: a document
     takes all its partners along, and those that have been taken don't search. Labels must then differ.
+    ``ids`` ascend.
     """
-    tree = CountTree(points, n, labels)
+    tree = CountTree(points, n, labels, leads)
     if every:  # one side of each pair is outside the largest group
         _, label, count = np.unique(labels, return_inverse=True, return_counts=True)
         largest = label == count.argmax()
@@ -191,11 +202,11 @@ def block_pairs(ids: np.ndarray, n: np.ndarray, points: np.ndarray, labels: np.n
 def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
     """Distinct pairs (a > b) that may be linked, from all blocks.
 
-    ``members``: block, id, n, counts, label.
+    ``members``: block, id, n, counts, label, leads.
     """
 
     def pairs(table: pa.Table) -> np.ndarray:
-        block, ids, n, labels = (table[c].to_numpy() for c in ("block", "id", "n", "label"))
+        block, ids, n, labels, leads = (table[c].to_numpy() for c in ("block", "id", "n", "label", "leads"))
         groups, kind = (TREE_GROUPS, FINE_COUNT) if every else (COARSE_GROUPS, COARSE_COUNT)
         points = np.array([fold(x, groups, kind) for x in table["counts"].to_pylist()], np.int32).reshape(-1, groups)
         starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
@@ -211,7 +222,7 @@ def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
             open_ = ~np.logical_and.reduceat(near, starts)
         for low, high in zip(starts[open_], ends[open_]):
             at = slice(low, high)
-            out += block_pairs(ids[at], n[at], points[at], labels[at], percent, every)
+            out += block_pairs(ids[at], n[at], points[at], labels[at], percent, every, leads[at])
         found = np.concatenate(out, axis=1) if out else np.zeros((2, 0), np.int64)
         return np.unique(np.sort(found, axis=0), axis=1)
 
@@ -230,10 +241,37 @@ def candidate_pairs(members: DataFrame, percent: int, every: bool) -> DataFrame:
             b, a = pairs(pa.Table.from_batches(held))
             yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
-    blocks = members.select("block", "id", "n", "counts", "label").repartition("block").sortWithinPartitions("block", "id")
+    blocks = members.select("block", "id", "n", "counts", "label", "leads").repartition("block").sortWithinPartitions("block", "id")
     return blocks.mapInArrow(run, "a long, b long").distinct()
 
 
+def parts_with_first(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal the members of ``large`` blocks (block, parts) to parts that are blocks of their own.
+
+    The first document, after which a block is named, comes into every part.
+    """
+    rest = members.join(large, "block", "left").where("parts is null or id != block").withColumn(
+        "part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    first = large.select("block", F.col("block").alias("id"), F.lit(True).alias("leads"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return rest.select("block", "id", "leads", "part").union(first).select(
+        F.when(F.col("part").isNull(), F.col("block")).otherwise(F.xxhash64("block", "part")).alias("block"), "id", "leads")
+
+
+def pairs_of_parts(mixed: DataFrame) -> DataFrame:
+    """Deal the members of large blocks (``total`` documents) to parts, and make each pair of parts a block.
+
+    Pairs of parts that only hold the block's largest label need no search and are left out.
+    """
+    labels = mixed.where(F.col("total") > PART).groupBy("block", "label").agg(F.count("*").alias("size"))
+    large = labels.groupBy("block").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all")).select(
+        "block", "main", F.ceil(F.col("most") / PART).alias("a"), F.ceil((F.col("all") - F.col("most")) / PART).alias("b"))
+    dealt = mixed.join(large, "block", "left").withColumn("in_main", F.col("label") == F.col("main")).withColumn(
+        "part", F.when(F.col("in_main"), F.pmod(F.xxhash64("id"), F.col("a"))).otherwise(F.col("a") + F.pmod(F.xxhash64("id"), F.col("b"))))
+    others = F.sequence(F.when(F.col("in_main"), F.col("a")).otherwise(F.lit(0)), F.col("a") + F.col("b") - 1)
+    cells = F.transform(others, lambda other: F.xxhash64("block", F.least("part", other), F.greatest("part", other)))
+    return dealt.withColumn("block", F.explode(F.when(F.col("main").isNull(), F.array("block")).otherwise(cells))).select(*mixed.columns)
+
+
 def shared_at_most(x: bytes, y: bytes) -> tuple[int, int]:
     """A bound on the shared members of two sets from their fine counts, and their sizes added up."""
     groups = min(len(x), len(y)) // 2
@@ -302,20 +340,25 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     alike = stored(named.join(first, "key").select("doc_id", "id", F.col("key.key_a").alias("key_a"), F.col("key.key_b").alias("key_b")), "alike")
     chosen = alike.where("doc_id = id").select("id", "key_a", "key_b")
     points = profiles.withColumnRenamed("doc_id", "id").select("id", "n", "key_a", "key_b", "coarse", "fine").join(chosen, ["id", "key_a", "key_b"])
-    rare = profiles.where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", F.explode("rare").alias("block"))
+    rare = profiles.where("doc_id is not null").select(F.col("doc_id").alias("id"), "n", F.posexplode("rare").alias("place", "block"))
+    # The rarest common shingle has fewer than this many before it in the smaller of two similar sets.
+    rare = rare.select("block", "id", "n", (F.col("place") * (100 + percent) <= F.col("n") * (100 - percent)).alias("leads"))
     # Similar sets have similar sizes: a document without a partner of its size leaves the block.
-    by_size = Window.partitionBy("block").orderBy("n")
-    smaller, larger = F.lag("n").over(by_size), F.lead("n").over(by_size)
-    shared = rare.withColumn("near", (100 * smaller >= percent * F.col("n")) | (100 * F.col("n") >= percent * larger)).where("near")
+    by_size = Window.partitionBy("block").orderBy("n", "id")
+    larger = F.lead("n").over(by_size)
+    smaller = F.max(F.when(F.col("leads"), F.col("n"))).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    shared = rare.withColumn("near", (100 * smaller >= percent * F.col("n")) | (F.col("leads") & (100 * F.col("n") >= percent * larger))).where("near")
     # Near copies have most of their rare shingles in common. Blocks that begin with the same document
     # become one, so a document comes once per such first partner, not once per shingle.
     block = Window.partitionBy("block")
-    shared = shared.select(F.min("id").over(block).alias("block"), "id").distinct()
+    shared = shared.select(F.min("id").over(block).alias("block"), "id", "leads").groupBy("block", "id").agg(F.max("leads").alias("leads"))
     members = stored(shared, "members")
+    large = stored(members.groupBy("block").agg(F.ceil(F.count("*") / PART).alias("parts")).where("parts > 1"), "large")
 
     coarse = points.select("id", "n", F.col("coarse").alias("counts"), F.col("id").alias("label"))
-    start = stored(candidate_pairs(members.join(coarse, "id"), percent, every=False), "first_pairs")
-    possible = start.select(F.col("a").alias("id")).union(start.select("b")).distinct()
+    start = stored(candidate_pairs(parts_with_first(members, large).join(coarse, "id"), percent, every=False), "first_pairs")
+    possible = start.select(F.col("a").alias("id")).union(start.select("b"))
+    possible = possible.union(members.join(large, "block", "left_semi").select("id")).distinct()  # partners may be in other parts
     fine = stored(points.join(possible, "id").select("id", "n", "fine"), "possible")
 
     def links_among(pairs: DataFrame, name: str) -> DataFrame:
@@ -326,9 +369,10 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
 
     links = links_among(start, "links")
     labels = connected_components(links)
-    # Only documents that had a possible partner can have another one.
+    # But for large blocks, only documents that had a possible partner can have another one.
     apart = fine.join(labels.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("label"))
     mixed = members.join(apart, "id").withColumn("one", F.min("label").over(block) == F.max("label").over(block)).where("not one").drop("one")
+    mixed = pairs_of_parts(mixed.withColumn("total", F.count("*").over(block)))
     mixed = mixed.join(fine.withColumnRenamed("fine", "counts"), "id")
     rest = candidate_pairs(mixed, percent, every=True).join(start, ["a", "b"], "left_anti")
     more = links_among(rest, "more_links")

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from orderlens.llm import overlap
 from orderlens.llm.fingerprints import BINS, add_fingerprints, fingerprint, likeness
 from orderlens.llm.overlap import CountTree, block_pairs, drop_near_copies, link_documents
 from orderlens.llm.texts import utf8
@@ -56,6 +57,42 @@ def test_join_equals_brute_force(spark):
     assert got == brute_force(rows, 4, 85)
 
 
+def test_large_blocks_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PART", 3)
+    test_join_equals_brute_force(spark)
+
+
+def similar_templates(copies):
+    """Edited copies of two made-up templates that are about 80 % alike."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    templates = [words + [f"{t}{i}" for i in range(36)] for t in "ab"]
+    rows = []
+    for i in range(2 * copies):
+        text = list(templates[i % 2])
+        text[rng.randrange(len(text))] = f"edit{i}"
+        rows.append((i, " ".join(text), 1, "a"))
+    return rows
+
+
+def test_copies_of_similar_templates_give_few_candidates(spark, monkeypatch):
+    """The pairs to verify grow with the number of copies, not with its square."""
+    counts, search = [], overlap.candidate_pairs
+
+    def counted(*args, **named):
+        found = search(*args, **named)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(overlap, "candidate_pairs", counted)
+    for copies in (100, 200):
+        rows = similar_templates(copies)
+        got = {r[0]: r[2] for r in link_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+        assert got == {i: i % 2 for i in range(2 * copies)}
+        assert sum(counts) < 8 * copies
+        counts.clear()
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = made_up_rows()
     kept = drop_near_copies(spark.createDataFrame(rows, SCHEMA), 5, 80)
