@@ -23,8 +23,8 @@ TRAINING_DOCS = 6000
 TRAINING_BYTES = 1 << 16
 BUCKETS = 1 << 20
 STEMS = (4, 6)
-MIN_DOCS = 4
-MIN_DEVIATION = 7.0
+PIECE = 1000  # characters of a sentence that are chosen together
+MIN_DOCS = 3
 ROUNDS = 200
 PENALTY = 1e-5
 OFFENDING = 0.5
@@ -50,7 +50,8 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> np.ndar
     """Weights of the word buckets, and last the bias of a sentence.
 
     Only words that toxic documents hold far more often than chance would have it get a weight;
-    others could only learn single documents by heart.
+    others could only learn single documents by heart. How far is far enough follows from the number
+    of words: of so many, chance alone would take hardly any beyond it.
     """
     data, offsets = utf8(pa.array(texts, pa.string()))
     rows, pairs, found = [], [], 0
@@ -64,7 +65,8 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> np.ndar
     doc, word = np.divmod(np.unique(row[sentence] * BUCKETS + words), BUCKETS)
     toxic, every = np.bincount(word, labels[doc] == 1, BUCKETS), np.bincount(word, minlength=BUCKETS)
     share = np.mean(labels == 1)
-    telling = toxic - every * share > MIN_DEVIATION * np.sqrt(every * share * (1 - share))
+    deviations = np.sqrt(2 * np.log(max(np.count_nonzero(every), 1)))
+    telling = toxic - every * share > deviations * np.sqrt(every * share * (1 - share))
     kept = (telling & (every >= MIN_DOCS))[words]
     sentence, words = sentence[kept], words[kept]
     weights = np.zeros(BUCKETS + 1)
@@ -84,14 +86,18 @@ def train(texts: list[str], labels: np.ndarray, rounds: int = ROUNDS) -> np.ndar
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> np.ndarray:
-    """Train on up to ``limit`` labelled documents of up to 64 KB, chosen by a hash of their ids.
+    """Train on up to ``limit`` labelled documents, chosen by a hash of their ids.
 
+    Of a text over 64 KB, sentences from all over it that add up to about 64 KB are used.
     Without any labelled document every score comes out near 0.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= TRAINING_BYTES)
-            .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect())
+    pieces = F.regexp_extract_all("text", F.lit(f"[^.!?\\n\\r]{{1,{PIECE}}}"), F.lit(0))
+    size = F.greatest(F.octet_length("text"), F.lit(1))
+    sample = F.filter(pieces, lambda piece, place: F.pmod(F.xxhash64(piece, place), size) < TRAINING_BYTES)
+    rows = (docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", F.concat_ws("\n", sample).alias("text"), "toxic").collect())
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     if not rows:
         return np.append(np.zeros(BUCKETS), -9.0).astype(np.float32)
