@@ -13,6 +13,7 @@ from orderlens.functions.times import local_date, month_start
 from orderlens.operators import documents as docs
 from orderlens.operators.scope import DEFAULT_ZONE, REPORT_SCOPE, Scope, filter_order_scope, prune_months
 from orderlens.plans.metrics import DIRECT_TRAFFIC, NO_UTM_LABEL
+from orderlens.sources.headers import read_order_headers
 from orderlens.sources.tables import read_table
 
 
@@ -122,3 +123,47 @@ def product_affinity(spark: SparkSession, root: str, scope: Scope = REPORT_SCOPE
                .crossJoin(F.broadcast(baskets.agg(F.count(F.lit(1)).alias("baskets")))))  # one row
     lift = F.col("orders").cast("double") * F.col("baskets") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counted.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def sales_by_region(spark: SparkSession, root: str, scope: Scope = REPORT_SCOPE) -> DataFrame:
+    """Orders, customers, revenue and freight of the window per delivery state, as the kept documents name it.
+
+    Only the state of a document is shuffled, not its body. Customers are first reduced to one row
+    per state, so an account with very many orders is summed before the shuffle.
+    """
+    place = "shippingData STRUCT<address: STRUCT<state: STRING>>"
+    body = F.col("body")
+    state = F.nullif(F.upper(F.trim(F.from_json(body, place)["shippingData"]["address"]["state"])), F.lit(""))
+    states = read_table(spark, root, "order_originals").select(
+        "order_id", F.when(docs.is_json_object(body), state).alias("delivery_state")).filter(F.col("delivery_state").isNotNull())
+    scoped = filter_order_scope(read_table(spark, root, "shop_orders"), scope).select(
+        "order_id", "customer_id", "total_value", "shipping_value")
+    customers = scoped.join(states, "order_id", "left").groupBy("delivery_state", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_value").alias("total_value"), F.sum("shipping_value").alias("freight"))
+    return customers.groupBy("delivery_state").agg(
+        F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), _revenue(),
+        F.coalesce(F.sum("freight"), F.lit(0)).cast("bigint").alias("shipping_value"))
+
+
+def audit_order_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Orders on which the service's listing and the stored orders disagree.
+
+    ``missing``: listed, not stored. ``outdated``: stored in an older version than listed.
+    ``unlisted``: stored, on no page, though its creation day (UTC) was listed. ``queued`` tells
+    whether the load backlog holds the order.
+    """
+    pages = read_table(spark, root, "header_pages")
+    listed = read_order_headers(pages).select("order_id", F.lit(True).alias("listed"), F.col("last_change_ts").alias("listed_change_ts"))
+    stored = read_table(spark, root, "shop_orders").select(
+        "order_id", F.lit(True).alias("stored"), F.to_date("creation_ts").alias("slice_day"),
+        F.date_trunc("millisecond", "last_change_ts").cast("timestamp_ntz").alias("stored_change_ts"))
+    days = pages.select("slice_day").distinct().withColumn("day_listed", F.lit(True))  # one row per calendar day
+    both = listed.join(stored, "order_id", "full").join(F.broadcast(days), "slice_day", "left")
+    older = F.col("listed_change_ts").isNotNull() & F.coalesce(F.col("stored_change_ts") < F.col("listed_change_ts"), F.lit(True))
+    problem = (F.when(F.col("stored").isNull(), F.lit("missing"))
+               .when(F.col("listed") & older, F.lit("outdated"))
+               .when(F.col("listed").isNull() & F.col("day_listed"), F.lit("unlisted")))
+    found = both.withColumn("problem", problem).filter(F.col("problem").isNotNull())
+    queued = read_table(spark, root, "order_queue").select("order_id").distinct().withColumn("queued", F.lit(True))
+    return found.join(queued, "order_id", "left").select(
+        "order_id", "problem", "listed_change_ts", "stored_change_ts", F.coalesce("queued", F.lit(False)).alias("queued"))

@@ -138,6 +138,8 @@ LOAD_ATTEMPTS_DDL = """
 attempt_id BIGINT, run_id BIGINT, order_id STRING, settled_at TIMESTAMP_NTZ, outcome STRING, error STRING
 """
 
+EVENTS_DDL = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING"
+
 TABLE_DDL = {
     "shop_orders": SHOP_ORDERS_DDL,
     "order_lines": ORDER_LINES_DDL,
@@ -158,6 +160,7 @@ TABLE_DDL = {
     "quarantine": QUARANTINE_DDL,
     "load_runs": LOAD_RUNS_DDL,
     "load_attempts": LOAD_ATTEMPTS_DDL,
+    "events": EVENTS_DDL,
 }
 
 # The child tables of an order; they live and die with it.

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from orderlens.plans import dashboard, insights, reference_sql
+from orderlens.plans import dashboard, insights, reference_sql, visits
 from orderlens.plans import reports as r
 from tests.conftest import data_dir
 from tests.oracle import run_sql, same_rows
@@ -46,6 +46,9 @@ EXACT = [
     (insights.acquisition_source_value, "acquisition_source_value", False),
     (insights.order_status_history, "order_status_history", False),
     (insights.product_affinity, "product_affinity", False),
+    (insights.sales_by_region, "sales_by_region", False),
+    (insights.audit_order_listing, "audit_order_listing", False),
+    (visits.purchase_funnel, "purchase_funnel", False),
 ]
 
 
