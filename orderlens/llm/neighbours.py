@@ -8,7 +8,8 @@ projected distance reached has become unlikely by that distribution.
 
 The top of the tree is fitted on a bounded sample and splits the space into cells. Every vector
 goes to its cell, crowded cells are split further, and a query visits those cells that its
-stopping test can't rule out. Each cell then builds its own lower tree.
+stopping test can't rule out. Each cell then builds its own lower tree, once, and its queries stream
+past it: every vector is shuffled once, however many queries there are.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ MISS = 0.03
 SAMPLE = 8192
 CELL = 8192
 LEAF = 256
-QUERIES = 4096
 SEED = 11
 
 
@@ -73,29 +73,61 @@ def box_distances(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
     return (np.maximum(np.maximum(low - point, point - high), 0) ** 2).sum(-1)
 
 
-def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, limits: np.ndarray,
-            directions: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query, the ids and distances of up to k nearest vectors found.
+class Cell:
+    """The vectors of one cell, or of one part of a crowded one, under a kd-tree of their projections."""
 
-    ``limits``: a distance that k vectors are known not to exceed, for each query.
-    """
-    points, targets = vectors @ directions, queries @ directions
-    rows, low, high = boxes(points, LEAF)
-    ratio, slack = stop_ratio(), 1e-9 * (1 + np.abs(points).max()) ** 2
-    for query, vector, target, limit in zip(query_ids, queries, targets, limits):
-        away = box_distances(target, low, high)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray):
+        self.ids, self.vectors, self.directions = ids, vectors, directions
+        points = vectors @ directions
+        self.rows, self.low, self.high = boxes(points, LEAF)
+        self.slack = 1e-9 * (1 + np.abs(points).max()) ** 2
+
+    def nearest(self, query: int, vector: np.ndarray, limit: float, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and distances of up to k nearest vectors found.
+
+        ``limit``: a distance that k vectors of the whole table are known not to exceed.
+        """
+        away, ratio = box_distances(vector @ self.directions, self.low, self.high), stop_ratio()
         found, distance = np.zeros(0, np.int64), np.zeros(0)
         for leaf in np.argsort(away, kind="stable"):
-            if away[leaf] > ratio * limit ** 2 + slack:
+            if away[leaf] > ratio * limit ** 2 + self.slack:
                 break
-            own = rows[leaf][ids[rows[leaf]] != query]
-            found = np.concatenate((found, ids[own]))
-            distance = np.concatenate((distance, np.sqrt(((vectors[own] - vector) ** 2).sum(1))))
+            own = self.rows[leaf][self.ids[self.rows[leaf]] != query]
+            found = np.concatenate((found, self.ids[own]))
+            distance = np.concatenate((distance, np.sqrt(((self.vectors[own] - vector) ** 2).sum(1))))
             best = np.lexsort((found, distance))[:k]
             found, distance = found[best], distance[best]
             if len(found) == k:
                 limit = min(limit, distance[-1])
-        yield query, found, distance
+        return found, distance
+
+
+def search_cells(batches: Iterator[pa.RecordBatch], directions: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """Answer queries from rows sorted by cell and part, where the vectors of each part precede its queries.
+
+    Holds the vectors of one part and one batch of queries at a time.
+    """
+    at, held, cell = None, [], None
+    for batch in batches:
+        keys = np.stack([batch[name].cast(pa.int32()).to_numpy(zero_copy_only=False) for name in ("cell", "part", "asks")], 1)
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
+        for first, last in zip(edges[:-1], edges[1:]):
+            if first == last:
+                continue
+            run, (*key, asks) = batch.slice(first, last - first), keys[first]
+            if key != at:
+                at, held, cell = key, [], None
+            ids, vectors = run["vec_id"].to_numpy(), matrix(run["vector"])
+            if not asks:
+                held.append((ids, vectors))
+                continue
+            if not held:
+                continue
+            cell = cell or Cell(*map(np.concatenate, zip(*held)), directions)
+            found = [cell.nearest(*query, k) for query in zip(ids, vectors, run["limit"].to_numpy())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, [len(near) for near, _ in found])), *(pa.array(np.concatenate(x)) for x in zip(*found))],
+                ["query_id", "vec_id", "score"])
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -127,7 +159,7 @@ def search_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) ->
     sample_ids, known = np.array([r["vec_id"] for r in sample]), np.array([r["vector"] for r in sample])
     asked = asked.where(F.size("vector") == known.shape[1])
     directions = np.random.default_rng(SEED).standard_normal((known.shape[1], DIRECTIONS))
-    total, questions = vectors.count(), asked.count()
+    total = vectors.count()
     _, low, high = boxes(known @ directions, max(1, len(known) * CELL // max(total, 1)))
     shared = spark.sparkContext.broadcast((sample_ids, known, directions, low, high))
 
@@ -154,27 +186,15 @@ def search_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 10) ->
     placed = vectors.mapInArrow(place, "vec_id long, vector array<double>, cell int")
     crowd = placed.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
     parts = F.broadcast(crowd)  # one row for each cell; their number follows from the bounded sample
-    rounds = max(1, -(-questions // QUERIES))
     held = (placed.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(1)), "parts").cast("int"))
-            .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))).select("cell", "part", "round", "vec_id", "vector"))
+            .select("cell", "part", F.lit(False).alias("asks"), "vec_id", "vector", F.lit(0.0).alias("limit")))
     sent = (asked.mapInArrow(visit, "vec_id long, vector array<double>, limit double, cells array<int>")
             .withColumn("cell", F.explode("cells")).join(parts, "cell")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .withColumn("round", F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(rounds)).cast("int"))
-            .select("cell", "part", "round", "vec_id", "vector", "limit"))
-
-    def search(held: pa.Table, sent: pa.Table) -> pa.Table:
-        out = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
-        if len(held) and len(sent):
-            a, b = held.combine_chunks(), sent.combine_chunks()
-            for query, found, distance in nearest(a["vec_id"].to_numpy(), matrix(a["vector"].chunk(0)), b["vec_id"].to_numpy(),
-                                                  matrix(b["vector"].chunk(0)), b["limit"].to_numpy(), shared.value[2], k):
-                out.append((np.full(len(found), query), found, distance))
-        query, found, distance = (np.concatenate(x) for x in zip(*out))
-        return pa.table({"query_id": query, "vec_id": found, "score": distance})
-
-    keys = ["cell", "part", "round"]
-    found = held.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
+            .select("cell", "part", F.lit(True).alias("asks"), "vec_id", "vector", "limit"))
+
+    rows = held.unionByName(sent).repartition("cell", "part").sortWithinPartitions("cell", "part", "asks")
+    found = rows.mapInArrow(lambda batches: search_cells(batches, shared.value[2], k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

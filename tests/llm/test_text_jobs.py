@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +205,24 @@ def test_neighbours_against_brute_force(spark):
         assert query >= 300 or found == order
     assert hits >= 0.9 * 10 * len(got)
     assert neighbours.search_neighbours(table.limit(0), table).count() == 0
+
+
+def test_a_cell_answers_batches_of_queries_from_one_tree(monkeypatch):
+    """Two parts whose vectors and queries are cut into batches anywhere, the second without queries of its own."""
+    rng = np.random.default_rng(3)
+    vectors, directions = rng.standard_normal((900, 6)), rng.standard_normal((6, neighbours.DIRECTIONS))
+    rows = [(0, part, asks, i, vectors[i], np.inf) for part in (0, 1, 2) for asks in (False, True)
+            for i in range(300 * part, 300 * part + 300) if not (asks and part == 1) and not (part == 2 and not asks)]
+    columns = [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows]),
+               pa.array([r[3] for r in rows]), pa.array([r[4].tolist() for r in rows]), pa.array([r[5] for r in rows])]
+    table = pa.table(columns, names=["cell", "part", "asks", "vec_id", "vector", "limit"])
+    built = []
+    start = neighbours.Cell.__init__
+    monkeypatch.setattr(neighbours.Cell, "__init__", lambda self, *args: built.append(len(args[0])) or start(self, *args))
+    got = {}
+    for batch in neighbours.search_cells(iter(table.to_batches(max_chunksize=70)), directions, 5):
+        for row in batch.to_pylist():
+            got.setdefault(row["query_id"], []).append(row["vec_id"])
+    assert built == [300] and sorted(got) == list(range(300))  # part 2 has queries but no vectors
+    exact = {q: [i for i in np.argsort(((vectors[:300] - vectors[q]) ** 2).sum(1), kind="stable") if i != q][:5] for q in got}
+    assert sum(len({*exact[q]} & {*got[q]}) for q in got) >= 0.9 * 5 * 300
