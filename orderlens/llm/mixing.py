@@ -117,18 +117,27 @@ def words_taken() -> F.Column:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: each one repeated as often as the mix takes it, to the nearest whole.
 
-    A source's leading document stays in any case, so no source with words vanishes because its
-    documents are longer than its target. Columns of any name pass through.
+    They come in the order of the shards and, within a shard, of its shuffled blocks: written, each
+    file holds a run of one or more shards, and the repeats of a document lie apart. A source's
+    leading document stays in any case, so no source with words vanishes because its documents are
+    longer than its target. Columns of any name pass through.
     """
     whole = F.greatest(F.round(F.try_divide("taken", "size")).cast("int"), F.col("leads").cast("int"))
+    places = F.transform("pieces", lambda piece: F.struct(piece["shard"].alias("shard"), piece["shuffle_key"].alias("key")))
     copies = (mix_sources(docs).groupBy(F.col("doc_id").alias("id"))
-              .agg(F.sum(words_taken()).alias("taken"), F.sum("size").alias("size"), F.max("leads").alias("leads"))
-              .select("id", whole.alias("copies")).where("copies > 0"))
-    return docs.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("id"))).select(
-        "row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("row.*")
+              .agg(F.sum(words_taken()).alias("taken"), F.sum("size").alias("size"), F.max("leads").alias("leads"), F.max(places).alias("places"))
+              .select("id", whole.alias("copies"), "places").where("copies > 0"))
+    # A copy lies where its share of the document's pieces begins.
+    dealt = F.transform(F.sequence(F.lit(0), F.col("copies") - 1),
+                        lambda copy: F.get("places", F.floor(copy * F.size("places") / F.greatest("copies", F.lit(1))).cast("int")))
+    mixed = docs.select(F.struct("*").alias("row")).join(
+        copies.select("id", dealt.alias("dealt")), F.col("row.doc_id").eqNullSafe(F.col("id"))).select("row", F.explode("dealt").alias("place"))
+    order = [F.col("place.shard"), F.col("place.key"), F.col("row.doc_id")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document the mix takes and into which shards, with its source's size and target."""
+    shards = F.array_sort(F.array_distinct(F.col("pieces.shard")))
     return mix_sources(read_documents(spark, root)).select(
-        "doc_id", "size", "source_size", "target", words_taken().alias("taken"), F.size("pieces").alias("n_pieces"))
+        "doc_id", "size", "source_size", "target", words_taken().alias("taken"), F.size("pieces").alias("n_pieces"), shards.alias("shards"))

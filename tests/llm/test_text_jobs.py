@@ -102,6 +102,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_written_mix_follows_the_shards(spark, monkeypatch):
+    """Read in file order, the shards come one after another, and a document's copies lie apart."""
+    docs = spark.createDataFrame([(i, "w " * 40, "a" if i % 9 else "b", None, None) for i in range(900)], DOCS)
+    sources = mixing.mix_sources
+    monkeypatch.setattr(mixing, "mix_sources", lambda docs: sources(docs, block_words=64))
+    shards = {r["doc_id"]: {p["shard"] for p in r["pieces"]} for r in mixing.mix_sources(docs).collect()}
+    got = [r["doc_id"] for r in mixing.mix_documents(docs).collect()]
+    reached = 0
+    for doc_id in got:
+        reached = min(s for s in shards[doc_id] if s >= reached)  # fails where the order goes back to an earlier shard
+    assert reached == mixing.SHARDS - 1 and len(set(got)) < len(got)
+    assert sum(a == b for a, b in zip(got, got[1:])) < 0.1 * len(got)
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.share_targets([100, 10, 10], [1, 2, 3]) == [60, 30, 30]
     assert mixing.share_targets([0, 10], [1, 1]) == [0, 10]
