@@ -139,7 +139,8 @@ def fetch_documents(ids: DataFrame, transport: str, requests: int = REQUESTS) ->
 
     ``transport(order_id)`` returns the body text or raises; a failure lands
     a NULL body and the error text, and fails only that order. At most
-    ``requests`` documents are fetched at the same time.
+    ``requests`` documents are fetched at the same time, each task asking for
+    neighbouring ids in order, which services that store orders by id answer fastest.
     """
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = load_transport(transport)
@@ -156,4 +157,4 @@ def fetch_documents(ids: DataFrame, transport: str, requests: int = REQUESTS) ->
 
     schema = "landing_id BIGINT, order_id STRING, fetched_at TIMESTAMP_NTZ, body STRING, error STRING"
     distinct = ids.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    return distinct.repartition(requests, "order_id").mapInPandas(fetch, schema)
+    return distinct.repartitionByRange(requests, "order_id").sortWithinPartitions("order_id").mapInPandas(fetch, schema)
