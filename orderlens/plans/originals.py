@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.originals import FILLED_COLUMNS, document_benefits, filled_benefits, filled_orders, kept_documents
-from orderlens.plans.loads import store_from_tables
+from orderlens.plans.loads import stage, store_from_tables
+from orderlens.session import new_run_dir
 from orderlens.sources.tables import read_table
 from orderlens.sources.versions import DOCUMENTS, TableStore, Version, in_months
 
@@ -27,6 +28,9 @@ def fill_columns(store: TableStore, columns: dict[str, str] = FILLED_COLUMNS) ->
     documents = store.read(DOCUMENTS, before)
     filled = {"shop_orders": filled_orders(store.read("shop_orders", before), documents, columns),
               "order_benefits": filled_benefits(store.read("order_benefits", before), documents)}
+    # Written once: the changed months are known only after every document has been read.
+    run = new_run_dir(store.spark, "fill-columns")
+    filled = {name: stage(store.spark, df, f"{run}/{name}") for name, df in filled.items()}
     changed = [df.filter("changed").select("created_month") for df in filled.values()]
     months = {row["created_month"] for row in changed[0].unionByName(changed[1]).distinct().collect()}
     if not months:

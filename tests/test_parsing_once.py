@@ -2,6 +2,7 @@
 
 from orderlens.operators.documents import parse_landings, valid_landings
 from orderlens.operators.normalize import order_rows
+from orderlens.operators.originals import document_benefits
 
 
 def plan(df):
@@ -11,3 +12,8 @@ def plan(df):
 def test_landings_are_parsed_once(spark):
     landings = spark.createDataFrame([], "landing_id long, order_id string, fetched_at timestamp_ntz, body string")
     assert plan(order_rows(valid_landings(parse_landings(landings)))).count("from_json(") == 1
+
+
+def test_kept_documents_are_parsed_once_for_their_benefits(spark):
+    documents = spark.createDataFrame([], "order_id string, body string").selectExpr("order_id", "parse_json(body) AS document")
+    assert plan(document_benefits(documents)).count("from_json(") == 1
