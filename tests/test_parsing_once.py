@@ -1,8 +1,10 @@
-"""Documents are parsed once a row."""
+"""Documents are parsed once a row, and shuffled only where their text is needed."""
 
 from orderlens.operators.documents import parse_landings, valid_landings
 from orderlens.operators.normalize import order_rows
 from orderlens.operators.originals import document_benefits
+from orderlens.plans import jobs
+from tests.conftest import data_dir
 
 
 def plan(df):
@@ -17,3 +19,7 @@ def test_landings_are_parsed_once(spark):
 def test_kept_documents_are_parsed_once_for_their_benefits(spark):
     documents = spark.createDataFrame([], "order_id string, body string").selectExpr("order_id", "parse_json(body) AS document")
     assert plan(document_benefits(documents)).count("from_json(") == 1
+
+
+def test_streamed_orders_are_found_without_shuffling_documents(spark):
+    assert "first(body" not in plan(jobs.stream_order_feed(spark, data_dir("sf0.001")))
